@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc
+from ..operators import cases as case_ops
+from ..operators import compliance, evaluation, features, ingest, ml, monitoring, reports, rules
 from ..operators import decisions as dec_ops
-from ..operators import features, ingest, monitoring, reports, rules
+from . import storage
 from .pipeline import DEFAULT_AS_OF, Pipeline
+from .workspace import new_work_dir
 
 ROW_KEY = ingest.ROW_KEY
 
@@ -332,4 +335,393 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.geo_coverage(Pipeline(spark, data_dir).located)
 
 
-_unused = (F, _dt, DEFAULT_AS_OF)
+
+# --- storage and messages --------------------------------------------------
+
+
+
+def store_events(spark: SparkSession, accepted: DataFrame, target: str) -> DataFrame:
+    """Append accepted payments to the events table at ``target`` (partitioned by
+    event_date), keeping only keys not stored yet; returns the appended rows."""
+    stored = storage.read_if_exists(spark, target)
+    return storage.append_new(spark, ingest.new_events(accepted, stored), target, "event_date")
+
+
+def store_decisions(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    stored = storage.read_if_exists(spark, target)
+    return storage.append_new(spark, ingest.new_decisions(batch, stored), target, "created_date")
+
+
+def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted payments stored into a fresh events table; returns the appended rows."""
+    p = Pipeline(spark, data_dir)
+    return store_events(spark, p.accepted, new_work_dir(spark, "events"))
+
+
+def append_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return store_decisions(spark, p.tables.decision_log, new_work_dir(spark, "decisions"))
+
+
+def upsert_rules_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule table after the change log, written as a new snapshot."""
+    t = Pipeline(spark, data_dir).tables
+    return storage.write_snapshot(spark, rules.upsert_rules(t.fraud_rules, t.rule_changes), new_work_dir(spark, "rules"))
+
+
+def issue_challenges_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenges appended to a challenge log (idempotent on decision_id)."""
+    p = Pipeline(spark, data_dir)
+    return storage.append_new(spark, dec_ops.issue_challenges(p.tables.decision_log, p.first_payments), new_work_dir(spark, "challenges"))
+
+
+def resolve_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenge state after outcomes. The data set has no outcome log, so every
+    challenge stays PENDING; pass outcomes to the operator to move them."""
+    p = Pipeline(spark, data_dir)
+    challenges = dec_ops.issue_challenges(p.tables.decision_log, p.first_payments)
+    no_outcomes = spark.createDataFrame([], "decision_id string, outcome string, ts timestamp")
+    return dec_ops.resolve_challenges(challenges, no_outcomes)
+
+
+# --- cases --------------------------------------------------------------------
+
+
+def route_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_ops.route_cases(Pipeline(spark, data_dir).tables.decision_log)
+
+
+def open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.open_cases(t.decision_log, t.cases)
+
+
+def update_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.update_cases(t.cases, t.case_patches)
+
+
+def label_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    accepted, _, _ = case_ops.label_cases(t.fraud_labels, t.cases)
+    return accepted
+
+
+def find_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_ops.find_cases(Pipeline(spark, data_dir).tables.cases, status="open", queue="high_risk")
+
+
+def cases_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.cases_with_labels(t.cases, t.fraud_labels)
+
+
+def case_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.case_stats(t.cases, t.fraud_labels)
+
+
+def cases_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_ops.cases_per_day(Pipeline(spark, data_dir).tables.cases)
+
+
+def alert_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.alert_queues(t.decision_log, t.cases)
+
+
+def case_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_ops.case_workload(Pipeline(spark, data_dir).tables.cases)
+
+
+def analyst_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.analyst_results(t.cases, t.fraud_labels)
+
+
+# --- evaluation of stored scores --------------------------------------------
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return evaluation.labelled_scores(t.decision_log, t.fraud_labels)
+
+
+def fit_stretch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.fit_stretch(_labelled(spark, data_dir))
+
+
+def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _labelled(spark, data_dir)
+    fit = evaluation.fit_stretch(scored).first()
+    return evaluation.score_separation(scored, fit["scale"], fit["offset"])
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(_labelled(spark, data_dir))
+
+
+def rolling_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rolling_auc(_labelled(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(_labelled(spark, data_dir))
+
+
+def band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.band_mix(_labelled(spark, data_dir))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.calibration_report(_labelled(spark, data_dir))
+
+
+def fit_calibrator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.fit_calibrator(_labelled(spark, data_dir), "isotonic")
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.threshold_sweep(_labelled(spark, data_dir), fp_cost=1.0, fn_cost=10.0, max_fpr=0.02)
+
+
+def training_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    first_by_event = ingest._first_rows(p.valid.select("event_id", "tenant_id", "received_at", "ts"), ["event_id"], ["received_at"])
+    return evaluation.training_window_split(p.tables.fraud_labels, first_by_event, p.as_of)
+
+
+# --- audit and privacy --------------------------------------------------------
+
+AUDIT_KEY_SETTING = "payscreen.audit.key"
+PSEUDONYM_SALT_SETTING = "payscreen.pseudonym.salt"
+
+
+def _setting(spark: SparkSession, name: str, fallback: str) -> str:
+    return spark.conf.get(name, None) or fallback
+
+
+def audit_key(spark: SparkSession) -> str:
+    """The audit signing key from the session setting ``payscreen.audit.key``; the
+    default is the demonstration key the bundled audit log was signed with."""
+    return _setting(spark, AUDIT_KEY_SETTING, "demo-audit-key-0001")
+
+
+def pseudonym_salt(spark: SparkSession) -> str:
+    return _setting(spark, PSEUDONYM_SALT_SETTING, "test-salt")
+
+
+def sign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return compliance.sign_audit(t.audit_log, audit_key(spark)).select("log_id", "message", "signature")
+
+
+def verify_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.verify_audit(Pipeline(spark, data_dir).tables.audit_log, audit_key(spark))
+
+
+def audit_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.audit_format_check(Pipeline(spark, data_dir).tables.audit_log)
+
+
+RETENTION_TEST_DAYS = 15
+
+
+def pseudonymise_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), RETENTION_TEST_DAYS)
+
+
+def redact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return compliance.redact_audit(p.tables.audit_log, p.as_of, RETENTION_TEST_DAYS)
+
+
+def privacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return compliance.privacy_log(dec_ops.issue_challenges(p.tables.decision_log, p.first_payments))
+
+
+def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    challenges = dec_ops.issue_challenges(p.tables.decision_log, p.first_payments)
+    return compliance.compliance_summary(compliance.privacy_log(challenges), challenges, p.tables.audit_log)
+
+
+# --- model training -----------------------------------------------------------
+
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return ingest.load_training_set(t.txn_history, t.txn_identity)
+
+
+def ieee_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.ieee_features(_training(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.stratified_split(_training(spark, data_dir)).select("TransactionID", "isFraud", "split")
+
+
+def fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.fraud_rate(ml.ieee_features(_training(spark, data_dir)))
+
+
+def _fit(spark: SparkSession, data_dir: str):
+    feats = ml.ieee_features(_training(spark, data_dir))
+    split = ml.stratified_split(feats)
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    return ml.train_gbt(train), train, test
+
+
+def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training split, save the model, and score the test split."""
+    model, _, test = _fit(spark, data_dir)
+    model.save(new_work_dir(spark, "model"))
+    return ml.raw_scores(model, test).select("TransactionID", "isFraud", F.col("raw_score").alias("score"))
+
+
+def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = ml.ieee_features(_training(spark, data_dir))
+    model, _, _ = _fit(spark, data_dir)
+    return ml.predict(model, feats, 1.516907, -0.285418).select("TransactionID", "raw_score", "score")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _, _ = _fit(spark, data_dir)
+    return spark.createDataFrame(ml.feature_importance(model), "rank int, feature string, importance double")
+
+
+def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .training import retrain
+
+    return retrain(spark, _training(spark, data_dir), new_work_dir(spark, "model-registry"))
+
+
+
+
+
+# --- jobs that persist their results ------------------------------------------
+
+
+def _persisted(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder of this run and return it read back."""
+    path = new_work_dir(spark, name)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def validate_payments_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation that writes valid rows to an accepted table and rejects, with their
+    reasons, to a quarantine table; returns every row with its verdict."""
+    p = Pipeline(spark, data_dir)
+    checked = _persisted(spark, p.validated, "validated")
+    base = new_work_dir(spark, "intake")
+    ingest.valid_payments(checked).write.parquet(f"{base}/accepted")
+    ingest.rejected_payments(checked).write.parquet(f"{base}/quarantine")
+    ingest.validation_counts(checked).write.parquet(f"{base}/counts")
+    return checked
+
+
+def update_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updated case snapshot written to a new folder, rejected patches beside it."""
+    t = Pipeline(spark, data_dir).tables
+    snapshot = _persisted(spark, case_ops.update_cases(t.cases, t.case_patches), "cases")
+    case_ops.rejected_patches(t.case_patches, t.cases).write.parquet(new_work_dir(spark, "rejected-patches"))
+    return snapshot
+
+
+def label_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted labels written; rejected labels quarantined with a reason; the case
+    snapshot with labelled open cases moved to in_progress written beside them."""
+    t = Pipeline(spark, data_dir).tables
+    accepted, rejected, moved = case_ops.label_cases(t.fraud_labels, t.cases)
+    out = _persisted(spark, accepted, "labels")
+    rejected.write.parquet(new_work_dir(spark, "rejected-labels"))
+    moved.write.parquet(new_work_dir(spark, "cases"))
+    return out
+
+
+def open_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases appended to a case table; rerunning appends none."""
+    t = Pipeline(spark, data_dir).tables
+    return storage.append_new(spark, case_ops.open_cases(t.decision_log, t.cases), new_work_dir(spark, "new-cases"))
+
+
+def decision_messages_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed messages written to a JSON-lines file sink (one object with key and value per line)."""
+    msgs = ingest.decision_messages(Pipeline(spark, data_dir).tables.decision_log)
+    path = new_work_dir(spark, "decision-messages")
+    msgs.write.json(path)
+    return spark.read.schema("decision_id string, key string, value string").json(path)
+
+
+def route_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = case_ops.route_cases(Pipeline(spark, data_dir).tables.decision_log)
+    path = new_work_dir(spark, "case-messages")
+    msgs.select("decision_id", "event_id", "queue", "priority", "message", F.col("event_id").alias("key")).write.json(path)
+    return msgs
+
+
+def sign_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed entries appended to an audit table (idempotent on log_id)."""
+    t = Pipeline(spark, data_dir).tables
+    signed = compliance.sign_audit(t.audit_log, audit_key(spark))
+    target = new_work_dir(spark, "audit")
+    stored = storage.read_if_exists(spark, target)
+    if stored is not None:
+        signed = signed.join(stored.select("log_id"), "log_id", "left_anti")
+    return storage.append_new(spark, signed, target).select("log_id", "message", "signature")
+
+
+def verify_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity summary; the per-row validity is written as a side table."""
+    logs = Pipeline(spark, data_dir).tables.audit_log
+    compliance.audit_validity(logs, audit_key(spark)).write.parquet(new_work_dir(spark, "audit-validity"))
+    return compliance.verify_audit(logs, audit_key(spark))
+
+
+def pseudonymise_payments_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the request table with pseudonyms into a new folder (the source is not
+    touched) and returns the per-row changes."""
+    p = Pipeline(spark, data_dir)
+    salt = pseudonym_salt(spark)
+    compliance.pseudonymise(p.tables.payment_requests, p.as_of, salt, RETENTION_TEST_DAYS).write.parquet(
+        new_work_dir(spark, "payment-requests-pseudonymised")
+    )
+    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, salt, RETENTION_TEST_DAYS)
+
+
+def redact_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return _persisted(spark, compliance.redact_audit(p.tables.audit_log, p.as_of, RETENTION_TEST_DAYS), "audit-redacted")
+
+
+def privacy_log_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    rows = compliance.privacy_log(dec_ops.issue_challenges(p.tables.decision_log, p.first_payments))
+    return storage.append_new(spark, rows, new_work_dir(spark, "privacy-log"))
+
+
+def retention_split_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived rows written apart and live tables rewritten without them (to new
+    folders; the inputs are never modified); returns the counts."""
+    p = Pipeline(spark, data_dir)
+    t = p.tables
+    tables = {
+        "payment_requests": (t.payment_requests, "received_at"),
+        "cases": (t.cases, "created_at"),
+        "decision_log": (t.decision_log, "created_at"),
+        "audit_log": (t.audit_log, "ts"),
+    }
+    base = new_work_dir(spark, "retention")
+    for name, (df, c) in tables.items():
+        days = reports.RETENTION_DAYS[name]
+        reports.archived_rows(df, c, p.as_of, days).write.parquet(f"{base}/archive/{name}")
+        reports.kept_rows(df, c, p.as_of, days).write.parquet(f"{base}/live/{name}")
+    return reports.retention_split(tables, p.as_of)

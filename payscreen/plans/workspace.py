@@ -30,7 +30,33 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/payscreen-work/{name}-{uuid.uuid4().hex}"
 
 
+_SHIPPED = "payscreen.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (vectorised helpers and keyed
+    state run there). Zips it once per session into the shared checkpoint folder and
+    adds it with ``addPyFile``; a cluster that installs the package anyway is unaffected."""
+    if spark.conf.get(_SHIPPED, None) == "true":
+        return
+    import os
+    import shutil
+
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        spark.conf.set(_SHIPPED, "true")
+        return
+    target = os.path.join(local_root, f"payscreen-pkg-{uuid.uuid4().hex}")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(pkg), os.path.basename(pkg))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED, "true")
+
+
 def utc_session(spark: SparkSession) -> SparkSession:
-    """Jobs format timestamps as UTC text; pin the session time zone."""
+    """Jobs format timestamps as UTC text; pin the session time zone and make the
+    package available to Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
