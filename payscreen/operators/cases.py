@@ -160,25 +160,29 @@ def cases_with_labels(cases: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def case_stats(cases: DataFrame, labels: DataFrame) -> DataFrame:
-    """Totals by status and the closed-case fraud rate, by label rows and by cases."""
-    counts = cases.agg(
+    """Totals by status and the closed-case fraud rate, by label rows and by cases.
+
+    Fraud labels are counted per event first (one row per event), joined to the
+    cases, and everything is summed in one aggregate."""
+    frauds = labels.filter(F.col("label") == "fraud").groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
+    j = cases.select("case_id", "event_id", "status").join(frauds, "event_id", "left")
+    closed = F.col("status") == "closed"
+    g = j.agg(
         F.count(F.lit(1)).alias("total_cases"),
         F.count_if(F.col("status") == "open").alias("open_cases"),
         F.count_if(F.col("status") == "in_progress").alias("in_progress_cases"),
-        F.count_if(F.col("status") == "closed").alias("closed_cases"),
+        F.count_if(closed).alias("closed_cases"),
+        F.coalesce(F.sum(F.when(closed, F.col("_n"))), F.lit(0)).alias("_rows"),
+        F.count_if(closed & F.col("_n").isNotNull()).alias("_cases"),
     )
-    frauds = labels.filter(F.col("label") == "fraud").groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-    closed = cases.filter(F.col("status") == "closed").select("case_id", "event_id")
-    per_case = closed.join(frauds, "event_id").agg(F.sum("_n").alias("_rows"), F.count_distinct("case_id").alias("_cases"))
-    j = counts.crossJoin(per_case)
     den = F.col("closed_cases")
-    return j.select(
+    return g.select(
         "total_cases",
         "open_cases",
         "in_progress_cases",
         "closed_cases",
-        F.when(den > 0, F.coalesce(F.col("_rows"), F.lit(0)) / den).otherwise(0.0).alias("fraud_rate_rows"),
-        F.when(den > 0, F.coalesce(F.col("_cases"), F.lit(0)) / den).otherwise(0.0).alias("fraud_rate_cases"),
+        F.when(den > 0, F.col("_rows") / den).otherwise(0.0).alias("fraud_rate_rows"),
+        F.when(den > 0, F.col("_cases") / den).otherwise(0.0).alias("fraud_rate_cases"),
     )
 
 

@@ -152,10 +152,17 @@ def score_separation(scored: DataFrame, scale: float, offset: float) -> DataFram
 def calibration_report(scored: DataFrame, bins: int = 10, flag_gap: float = 0.10) -> DataFrame:
     s = F.col("score")
     b = (F.least(F.floor(s * bins), F.lit(bins - 1)) + 1).cast("int")
-    brier = scored.agg(F.avg(F.pow(s - F.col("y"), 2)).alias("brier"))
-    g = scored.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"), F.avg(s).alias("mean_score"), F.avg(F.col("y").cast("double")).alias("fraud_rate"))
+    g = scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(s).alias("mean_score"),
+        F.avg(F.col("y").cast("double")).alias("fraud_rate"),
+        F.sum(F.pow(s - F.col("y"), 2)).alias("_sq"),
+    )
+    # At most ten bin rows: the overall Brier score is a window over them.
+    everything = Window.partitionBy()
+    brier = F.sum("_sq").over(everything) / F.sum("rows").over(everything)
     gap = F.abs(F.col("mean_score") - F.col("fraud_rate"))
-    return g.crossJoin(F.broadcast(brier)).select("bin", "rows", "mean_score", "fraud_rate", gap.alias("gap"), (gap > flag_gap).alias("flagged"), "brier")
+    return g.select("bin", "rows", "mean_score", "fraud_rate", gap.alias("gap"), (gap > flag_gap).alias("flagged"), brier.alias("brier"))
 
 
 def fit_calibrator(scored: DataFrame, method: str = "isotonic") -> DataFrame:
@@ -186,16 +193,23 @@ def threshold_sweep(scored: DataFrame, fp_cost: float = 1.0, fn_cost: float = 10
     (steps + 1)-row grid give every threshold's counts in one pass."""
     spark = scored.sparkSession
     # Number of grid thresholds a score reaches: k/steps <= score <=> k <= floor(score * steps).
+    # Scores below 0 reach none; they share bucket -1 so they still count in the totals.
     reach = F.floor(F.col("score").cast("decimal(20,10)") * steps).cast("int")
-    per = scored.groupBy(F.least(reach, F.lit(steps)).alias("k")).agg(
+    per = scored.groupBy(F.greatest(F.least(reach, F.lit(steps)), F.lit(-1)).alias("k")).agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
     )
-    totals = scored.agg(F.count_if(F.col("y") == 1).alias("P"), F.count_if(F.col("y") == 0).alias("N"))
-    grid = spark.range(steps + 1).select(F.col("id").cast("int").alias("k"))
-    # Grid and bucket counts are tiny (steps + 1 rows): one ordered partition.
-    j = grid.join(per.filter(F.col("k") >= 0), "k", "left").fillna(0, ["pos", "neg"])
+    grid = spark.range(-1, steps + 1).select(F.col("id").cast("int").alias("k"))
+    # Grid and bucket counts are tiny (steps + 2 rows): one ordered partition.
+    j = grid.join(per, "k", "left").fillna(0, ["pos", "neg"])
     w = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    j = j.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w)).crossJoin(F.broadcast(totals))
+    everything = Window.partitionBy()
+    j = (
+        j.withColumn("tp", F.sum("pos").over(w))
+        .withColumn("fp", F.sum("neg").over(w))
+        .withColumn("P", F.sum("pos").over(everything))
+        .withColumn("N", F.sum("neg").over(everything))
+        .filter(F.col("k") >= 0)
+    )
     tp, fp = F.col("tp"), F.col("fp")
     fn = F.col("P") - tp
     tn = F.col("N") - fp

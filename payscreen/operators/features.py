@@ -39,14 +39,17 @@ class TrailingWindow:
 
     ``length`` in microseconds. The window is (t - length, t] by default;
     ``left_closed`` makes it start at t - length inclusive, ``right_closed=False``
-    leaves out t itself and rows tied with it. Measures are exact decimal sums;
-    use ``F.lit(1)`` for a count.
+    leaves out t itself and rows tied with it. Measures are double sums (counts are
+    exact below 2**53); ``exact`` uses decimal sums instead, for measures whose
+    differences must cancel exactly (such as sums of squares). Use ``F.lit(1)``
+    for a count.
     """
 
     length: int
     measures: dict[str, Column] = field(default_factory=dict)
     left_closed: bool = False
     right_closed: bool = True
+    exact: bool = False
 
 
 def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list[TrailingWindow], slice_len: int) -> DataFrame:
@@ -66,7 +69,7 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
         keyed.alias("_k"),
         t.alias("_t"),
         (t - F.pmod(t, F.lit(slice_len))).alias("_s0"),
-        *[m.try_cast(SUM_TYPE).alias(f"_m{i}_{n}") for i, w in enumerate(windows) for n, m in w.measures.items()],
+        *[m.try_cast(SUM_TYPE if w.exact else "double").alias(f"_m{i}_{n}") for i, w in enumerate(windows) for n, m in w.measures.items()],
     )
     usable = F.col("_t").isNotNull() & ~F.exists(F.array(*[F.col(f"_k.{k}") for k in keys]), lambda x: x.isNull())
     live = base.filter(usable)
@@ -89,8 +92,9 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
         m = w.length // slice_len
         parts.append(tagged(live, f"carry{i}", w.length, m, False))
 
-    # Whole slices strictly between the row's slice and the one a window back,
-    # from per-(key, slice) partial aggregates: small whatever the key's volume.
+    # Whole slices strictly between the row's slice and the one a window back come
+    # from per-(key, slice) partial aggregates. A key has at most one aggregate row
+    # per active slice, so the range window over them is small even for a hot key.
     full_parts = []
     slice_sums = live.groupBy("_k", "_s0").agg(*[F.sum(c).alias(c) for c in measure_cols])
     for i, w in enumerate(windows):
@@ -98,21 +102,15 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
         if m <= 1:
             continue
         cols = [f"_m{i}_{n}" for n in w.measures]
-        spread = slice_sums.select(
-            "_k",
-            F.explode(F.sequence(F.lit(1), F.lit(m - 1))).alias("_j"),
-            "_s0",
-            *cols,
-        ).select("_k", (F.col("_s0") + F.col("_j") * F.lit(slice_len)).alias("_slice"), *cols)
-        full = spread.groupBy("_k", "_slice").agg(*[F.sum(c).alias(c) for c in cols])
+        between = Window.partitionBy("_k").orderBy("_s0").rangeBetween(-(m - 1) * slice_len, -slice_len)
         full_parts.append(
-            full.select(
+            slice_sums.select(
                 F.lit(None).cast(base.schema["_row"].dataType).alias("_row"),
                 "_k",
-                "_slice",
+                F.col("_s0").alias("_slice"),
                 F.lit(None).cast("bigint").alias("_v"),
                 F.lit(f"full{i}").alias("_kind"),
-                *[(F.col(c) if c in cols else F.lit(None).cast(SUM_TYPE)).alias(c) for c in measure_cols],
+                *[(F.sum(c).over(between) if c in cols else F.lit(None).cast(base.schema[c].dataType)).alias(c) for c in measure_cols],
             )
         )
     rows = parts[0]
@@ -126,10 +124,10 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
     def kind_sum(kind: str, c: str) -> Column:
         return F.when(F.col("_kind") == kind, F.col(c))
 
-    zero = F.lit(0).cast(SUM_TYPE)
     outs = []
     for i, w in enumerate(windows):
         m = w.length // slice_len
+        zero = F.lit(0).cast(SUM_TYPE if w.exact else "double")
         for n in w.measures:
             c = f"_m{i}_{n}"
             own = F.sum(kind_sum("self", c)).over(upto if w.right_closed else before)
@@ -142,7 +140,8 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
                 total = total + F.coalesce(F.sum(kind_sum(f"full{i}", c)).over(part), zero)
             outs.append(total.alias(n))
     computed = rows.select("_kind", "_row", *outs).filter(F.col("_kind") == "self")
-    nulls = dead.select("_row", *[F.lit(None).cast(SUM_TYPE).alias(n) for n in names])
+    types = {n: (SUM_TYPE if w.exact else "double") for w in windows for n in w.measures}
+    nulls = dead.select("_row", *[F.lit(None).cast(types[n]).alias(n) for n in names])
     return computed.drop("_kind").unionByName(nulls).select("_row.*", *names)
 
 
@@ -373,6 +372,7 @@ def history_features(accepted: DataFrame) -> DataFrame:
                 {"_n": F.lit(1), "_sum": amount, "_sumsq": amount * amount},
                 left_closed=True,
                 right_closed=False,
+                exact=True,
             )
         ],
         slice_len=DAY,

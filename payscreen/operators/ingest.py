@@ -187,19 +187,23 @@ def dedupe_payments(valid: DataFrame, ttl_hours: float = 24) -> DataFrame:
     and opens a window of ``ttl`` from its arrival; retries inside it are dropped
     and do not extend it; the first request at or after its end is accepted again.
 
-    Keys whose requests all fall inside the first window (nearly all) need only the
-    per-key minimum. The rest fold their sorted arrival times with ``aggregate``.
+    One aggregate per key gives its first row and its last arrival. Keys whose
+    requests all fall inside the first window (nearly all) are done there; only the
+    rest fold their sorted arrival times with ``aggregate`` and are joined back.
     """
     ttl = int(ttl_hours * HOUR)
     rx = micros("received_at")
-    spans = valid.groupBy(*PAYMENT_KEY).agg(F.min(rx).alias("_first_rx"), F.max(rx).alias("_last_rx"))
-    long_keys = spans.filter(F.col("_last_rx") - F.col("_first_rx") >= F.lit(ttl)).select(*PAYMENT_KEY)
-
-    times = (
-        valid.join(long_keys, PAYMENT_KEY, "left_semi")
-        .groupBy(*PAYMENT_KEY)
-        .agg(F.array_sort(F.collect_set(rx)).alias("_times"))
+    rest = [c for c in valid.columns if c not in PAYMENT_KEY and c != "received_at"]
+    per_key = valid.groupBy(*PAYMENT_KEY).agg(
+        F.min(F.struct("received_at", *rest)).alias("_first"),
+        F.max(rx).alias("_last_rx"),
     )
+    span = F.col("_last_rx") - F.unix_micros(F.col("_first.received_at"))
+    short = per_key.filter(span < F.lit(ttl)).select(*PAYMENT_KEY, "_first.*").select(*valid.columns)
+
+    long_keys = per_key.filter(span >= F.lit(ttl)).select(*PAYMENT_KEY)
+    long_rows = valid.join(long_keys, PAYMENT_KEY, "left_semi")
+    times = long_rows.groupBy(*PAYMENT_KEY).agg(F.array_sort(F.collect_set(rx)).alias("_times"))
     # Fold: keep a time when it is at or after the last kept time plus ttl.
     kept = F.aggregate(
         "_times",
@@ -209,13 +213,8 @@ def dedupe_payments(valid: DataFrame, ttl_hours: float = 24) -> DataFrame:
         ).otherwise(acc),
     )
     accepted_times = times.select(*PAYMENT_KEY, F.explode(kept).alias("_rx"))
-    short_times = spans.filter(F.col("_last_rx") - F.col("_first_rx") < F.lit(ttl)).select(
-        *PAYMENT_KEY, F.col("_first_rx").alias("_rx")
-    )
-    accepted_keys = short_times.unionByName(accepted_times)
-
-    candidates = valid.withColumn("_rx", rx).join(accepted_keys, PAYMENT_KEY + ["_rx"], "left_semi").drop("_rx")
-    return _first_rows(candidates, ROW_KEY, [])
+    again = long_rows.withColumn("_rx", rx).join(accepted_times, PAYMENT_KEY + ["_rx"], "left_semi").drop("_rx")
+    return short.unionByName(_first_rows(again, ROW_KEY, []))
 
 
 def replay_decisions(valid: DataFrame, accepted: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -167,8 +167,9 @@ def score_drift(dec: DataFrame, split: _dt.datetime, bins: int = 10) -> DataFram
     counts = s.groupBy(b.alias("bin")).agg(F.count_if(~cur).alias("_b"), F.count_if(cur).alias("_c"))
     grid = s.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     per_bin = grid.join(counts, "bin", "left").fillna(0, ["_b", "_c"])
-    totals = per_bin.agg(F.sum("_b").alias("baseline_rows"), F.sum("_c").alias("current_rows"))
-    j = per_bin.crossJoin(F.broadcast(totals))
+    # Ten bin rows: the period totals are a window over them.
+    everything = Window.partitionBy()
+    j = per_bin.withColumn("baseline_rows", F.sum("_b").over(everything)).withColumn("current_rows", F.sum("_c").over(everything))
     p = (F.col("_b") + 1) / (F.col("baseline_rows") + bins)
     q = (F.col("_c") + 1) / (F.col("current_rows") + bins)
     return j.groupBy("baseline_rows", "current_rows").agg(F.sum(q * F.log(q / p)).alias("kl_divergence")).select(

@@ -165,18 +165,16 @@ GROUP BY 1
 
 
 def decision_stats(dec: DataFrame) -> DataFrame:
-    """Per decision: count, share of all rows, and average, minimum and maximum score.
-    The share divides by a grand total taken over the few grouped rows."""
+    """Per decision: count, share of all rows, and average, minimum and maximum score."""
     g = dec.groupBy("decision").agg(
         F.count(F.lit(1)).alias("decisions"),
         _avg_score().alias("avg_score"),
         F.min("score").cast("double").alias("min_score"),
         F.max("score").cast("double").alias("max_score"),
     )
-    total = dec.agg(F.count(F.lit(1)).alias("_total"))
-    return g.crossJoin(F.broadcast(total)).select(
-        "decision", "decisions", _pct(F.col("decisions"), F.col("_total")).alias("pct"), "avg_score", "min_score", "max_score"
-    )
+    # One row per decision value: the grand total is a window over those few rows.
+    total = F.sum("decisions").over(Window.partitionBy())
+    return g.select("decision", "decisions", _pct(F.col("decisions"), total).alias("pct"), "avg_score", "min_score", "max_score")
 
 
 DECISION_STATS_SQL = """

@@ -88,8 +88,16 @@ def _hit_counts(ctx: DataFrame, rules: list[tuple[str, str]]) -> dict[str, int]:
         try:
             row = ctx.agg(*aggs).collect()[0]
         except Exception as e:
+            text = str(e)
             if len(batch) == 1:
-                errors[batch[0][0]] = f"runtime error: {str(e).splitlines()[0][:300]}"
+                errors[batch[0][0]] = f"runtime error: {text.splitlines()[0][:300]}"
+                return
+            # Spark's error context quotes the failing expression; when exactly one
+            # rule's condition contains it, set that rule aside and rerun the rest.
+            blamed = [r for r in batch if _quoted_in_error(r[1], text)]
+            if len(blamed) == 1:
+                errors[blamed[0][0]] = f"runtime error: {text.splitlines()[0][:300]}"
+                run([r for r in batch if r is not blamed[0]])
                 return
             mid = len(batch) // 2
             run(batch[:mid])
@@ -102,6 +110,15 @@ def _hit_counts(ctx: DataFrame, rules: list[tuple[str, str]]) -> dict[str, int]:
     return counts, errors
 
 
+def _quoted_in_error(expression: str, error: str) -> bool:
+    marker = "== SQL"
+    if marker not in error:
+        return False
+    context = error[error.index(marker):].split("\n")
+    fragments = [line.strip() for line in context[1:3] if line.strip() and not set(line.strip()) <= {"^"}]
+    return any(f and f in expression for f in fragments)
+
+
 def check_rules(ctx: DataFrame, rules: DataFrame) -> list[RuleCheck]:
     """Dry run of every rule (disabled ones too) against the context: validity, error
     text and hit count. A rule is invalid when empty, unparsable, naming an unknown
@@ -112,13 +129,14 @@ def check_rules(ctx: DataFrame, rules: DataFrame) -> list[RuleCheck]:
     problems = {r["id"]: _analyse(shape, r["expression"]) for r in rows}
     runnable = [(r["id"], r["expression"]) for r in rows if problems[r["id"]] is None]
     # The counting pass may be repeated to isolate a rule that fails at run time;
-    # keep the context for the duration of the dry run only.
-    kept = ctx.persist(StorageLevel.MEMORY_AND_DISK)
+    # keep the context for the duration of the dry run unless the caller keeps it.
+    owned = not ctx.is_cached
+    kept = ctx.persist(StorageLevel.MEMORY_AND_DISK) if owned else ctx
     try:
-        kept.count()
         counts, errors = _hit_counts(kept, runnable)
     finally:
-        kept.unpersist()
+        if owned:
+            kept.unpersist()
     out = []
     for r in rows:
         err = problems[r["id"]] or errors.get(r["id"])

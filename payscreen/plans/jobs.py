@@ -159,7 +159,7 @@ def screening_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def decide_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     scored = p.screened.join(dec_ops.latest_scores(p.tables.decision_log), ["tenant_id", "event_id"], "left").join(
-        p.accepted.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY
+        p.context.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY
     )
     return dec_ops.decide(scored).select(*ROW_KEY, "score", "decision", "requires_2fa", "reasons")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import utc
@@ -55,7 +56,10 @@ class Pipeline:
 
     @cached_property
     def context(self) -> DataFrame:
-        return rules.rule_context(self.with_velocity)
+        """Accepted payments with velocity and hour. Used by the rule dry run, rule
+        matching, list matching and decisions, so it is computed once and kept
+        (memory, spilling to disk; lost blocks are recomputed from lineage)."""
+        return rules.rule_context(self.with_velocity).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def rule_checks(self) -> list[rules.RuleCheck]:
@@ -75,11 +79,11 @@ class Pipeline:
 
     @cached_property
     def list_matches(self) -> DataFrame:
-        return rules.match_lists(self.accepted, self.members)
+        return rules.match_lists(self.context, self.members)
 
     @cached_property
     def screened(self) -> DataFrame:
-        return dec_ops.screen(self.accepted, self.list_matches, self.rule_matches)
+        return dec_ops.screen(self.context, self.list_matches, self.rule_matches)
 
     @cached_property
     def located(self) -> DataFrame:

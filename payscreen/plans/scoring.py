@@ -40,7 +40,7 @@ def score_payments(p: Pipeline, model=None) -> DataFrame:
     model = model or fit_model(p)
     feats = features.serving_features(features.with_distance(p.located))
     scores = model_scores(model, feats)
-    screened = p.screened.join(scores, ROW_KEY, "left").join(p.accepted.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY)
+    screened = p.screened.join(scores, ROW_KEY, "left").join(p.context.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY)
     decided = dec_ops.decide(screened)
     return decided.select(*ROW_KEY, "score", "decision", "requires_2fa", "rule_hits", "reasons", "should_review")
 
