@@ -725,3 +725,39 @@ def retention_split_stored(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.archived_rows(df, c, p.as_of, days).write.parquet(f"{base}/archive/{name}")
         reports.kept_rows(df, c, p.as_of, days).write.parquet(f"{base}/live/{name}")
     return reports.retention_split(tables, p.as_of)
+
+
+# --- operational checks -------------------------------------------------------
+
+
+def altered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored event fingerprints that no longer match their content. Fingerprints are
+    taken from the requests and compared with a recomputation, so on untouched
+    data the result is empty; run it over a stored fingerprint table to audit it."""
+    p = Pipeline(spark, data_dir)
+    return ingest.altered_events(ingest.fingerprint_events(p.tables.payment_requests))
+
+
+def rejected_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.rejected_patches(t.case_patches, t.cases)
+
+
+def rejected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    _, rejected, _ = case_ops.label_cases(t.fraud_labels, t.cases)
+    return rejected
+
+
+def alert_queue_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return case_ops.queue_sizes(case_ops.alert_queues(t.decision_log, t.cases))
+
+
+def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.validation_counts(Pipeline(spark, data_dir).validated)
+
+
+def pseudonymise_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return compliance.pseudonymise_dry_run(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), RETENTION_TEST_DAYS)
