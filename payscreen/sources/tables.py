@@ -205,3 +205,23 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+# Card-history training layout (simulated transactions), when supplied as a file.
+CARD_HISTORY = _schema(
+    ("trans_date_trans_time", _TS),
+    ("category", _S),
+    ("amt", _D),
+    ("lat", _D),
+    ("long", _D),
+    ("merch_lat", _D),
+    ("merch_long", _D),
+    ("city_pop", _I),
+    ("is_fraud", _I),
+)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export (header row) with a declared schema: no inference pass, and
+    malformed values become null instead of changing column types."""
+    return spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
