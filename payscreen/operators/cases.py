@@ -232,3 +232,59 @@ def analyst_results(cases: DataFrame, labels: DataFrame) -> DataFrame:
     l = labels.filter(F.col("source") == "analyst").distinct().join(own, "case_id")
     share = l.groupBy("assignee").agg((F.count_if(F.col("label") == "fraud") / F.count(F.lit(1))).alias("fraud_label_share"))
     return per.join(share, "assignee", "left").select("assignee", "assigned", "closed", "fraud_confirmed", "false_positive", "fraud_label_share")
+
+
+CASES_PER_DAY_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS cases FROM cases GROUP BY 1
+"""
+
+CASE_WORKLOAD_SQL = """
+SELECT queue,
+       count(*) FILTER (WHERE status IN ('open', 'in_progress')) AS open_cases,
+       count(*) FILTER (WHERE status = 'closed') AS closed_cases,
+       avg((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0) FILTER (WHERE status = 'closed' AND closed_at IS NOT NULL) AS mean_resolution_hours,
+       quantile_cont((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0, 0.95) FILTER (WHERE status = 'closed' AND closed_at IS NOT NULL) AS p95_resolution_hours
+FROM cases GROUP BY queue
+"""
+
+CASE_STATS_SQL = """
+WITH f AS (SELECT event_id, count(*) AS n FROM fraud_labels WHERE label = 'fraud' GROUP BY event_id),
+j AS (SELECT c.status, f.n FROM cases c LEFT JOIN f ON c.event_id = f.event_id)
+SELECT count(*) AS total_cases,
+       count(*) FILTER (WHERE status = 'open') AS open_cases,
+       count(*) FILTER (WHERE status = 'in_progress') AS in_progress_cases,
+       count(*) FILTER (WHERE status = 'closed') AS closed_cases,
+       CASE WHEN count(*) FILTER (WHERE status = 'closed') > 0
+            THEN coalesce(sum(n) FILTER (WHERE status = 'closed'), 0) / count(*) FILTER (WHERE status = 'closed') ELSE 0.0 END AS fraud_rate_rows,
+       CASE WHEN count(*) FILTER (WHERE status = 'closed') > 0
+            THEN count(*) FILTER (WHERE status = 'closed' AND n IS NOT NULL) / count(*) FILTER (WHERE status = 'closed') ELSE 0.0 END AS fraud_rate_cases
+FROM j
+"""
+
+ALERT_QUEUES_SQL = """
+WITH pending AS (
+  SELECT decision_id, event_id, CAST(score AS DOUBLE) AS score,
+         CASE WHEN score >= 0.7 THEN 'HIGH' WHEN score >= 0.3 THEN 'MEDIUM' ELSE 'LOW' END AS queue
+  FROM decision_log d
+  WHERE decision IN ('CHALLENGE', 'DENY') AND score IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM cases c WHERE c.event_id = d.event_id AND c.status = 'closed')
+)
+SELECT decision_id, event_id, score, queue,
+       CAST(row_number() OVER (PARTITION BY queue ORDER BY score DESC, decision_id ASC) AS INTEGER) AS rank
+FROM pending
+"""
+
+ANALYST_RESULTS_SQL = """
+WITH per AS (
+  SELECT assignee, count(*) AS assigned, count(*) FILTER (WHERE status = 'closed') AS closed,
+         count(*) FILTER (WHERE status = 'closed' AND resolution = 'fraud_confirmed') AS fraud_confirmed,
+         count(*) FILTER (WHERE status = 'closed' AND resolution = 'false_positive') AS false_positive
+  FROM cases WHERE assignee IS NOT NULL GROUP BY assignee
+),
+l AS (SELECT DISTINCT * FROM fraud_labels WHERE source = 'analyst'),
+share AS (
+  SELECT c.assignee, count(*) FILTER (WHERE l.label = 'fraud') / count(*) AS fraud_label_share
+  FROM l JOIN cases c ON l.case_id = c.case_id WHERE c.assignee IS NOT NULL GROUP BY c.assignee
+)
+SELECT per.*, share.fraud_label_share FROM per LEFT JOIN share USING (assignee)
+"""

@@ -171,3 +171,9 @@ def compliance_summary(privacy: DataFrame, challenges: DataFrame, logs: DataFram
         r = df.select(F.lit(name).alias("metric"), "total", "latest")
         out = r if out is None else out.unionByName(r)
     return out
+
+
+AUDIT_FORMAT_CHECK_SQL = """
+SELECT log_id, coalesce(signature IS NOT NULL AND length(signature) = 64 AND regexp_full_match(signature, '[0-9a-f]{64}'), false) AS well_formed
+FROM audit_log
+"""

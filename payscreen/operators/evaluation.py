@@ -251,3 +251,43 @@ def training_window_split(labels: DataFrame, first_by_event: DataFrame, as_of: _
 
 
 _ = DAY
+
+
+LABELLED_SCORES_SQL = """
+WITH y AS (SELECT event_id, max(CASE WHEN label IN ('fraud', 'chargeback') THEN 1 ELSE 0 END) AS y FROM fraud_labels GROUP BY event_id)
+SELECT d.decision_id, CAST(d.score AS DOUBLE) AS score, y.y, d.created_at
+FROM decision_log d JOIN y ON d.event_id = y.event_id WHERE d.score IS NOT NULL
+"""
+
+BAND_MIX_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL})
+SELECT y, count(*) AS rows,
+       round(100 * avg(CASE WHEN score < 0.5 THEN 1.0 ELSE 0.0 END), 2) AS low_pct,
+       round(100 * avg(CASE WHEN score >= 0.5 AND score < 0.7 THEN 1.0 ELSE 0.0 END), 2) AS mid_pct,
+       round(100 * avg(CASE WHEN score >= 0.7 THEN 1.0 ELSE 0.0 END), 2) AS high_pct
+FROM s GROUP BY y
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM s GROUP BY score),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM r
+"""
+
+FIT_STRETCH_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+q AS (SELECT quantile_cont(score, 0.9) FILTER (WHERE y = 0) AS legit_p90, quantile_cont(score, 0.5) FILTER (WHERE y = 1) AS fraud_p50 FROM s)
+SELECT legit_p90, fraud_p50, 0.25 / (fraud_p50 - legit_p90) AS scale, 0.5 - 0.25 / (fraud_p50 - legit_p90) * legit_p90 AS "offset" FROM q
+"""
+
+CALIBRATION_REPORT_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+b AS (SELECT CAST(least(floor(score * 10), 9) + 1 AS INTEGER) AS bin, score, y FROM s)
+SELECT bin, count(*) AS rows, avg(score) AS mean_score, avg(CAST(y AS DOUBLE)) AS fraud_rate,
+       abs(avg(score) - avg(CAST(y AS DOUBLE))) AS gap, abs(avg(score) - avg(CAST(y AS DOUBLE))) > 0.10 AS flagged,
+       (SELECT avg((score - y) * (score - y)) FROM s) AS brier
+FROM b GROUP BY bin
+"""

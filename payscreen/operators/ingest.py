@@ -387,3 +387,9 @@ IDENTITY_COLUMNS = ["DeviceType", "DeviceInfo", "id_01", "id_02", "id_12", "id_3
 def load_training_set(history: DataFrame, identity: DataFrame) -> DataFrame:
     """Labelled training transactions left-joined with their identity rows."""
     return history.join(identity, "TransactionID", "left").select(*history.columns, *IDENTITY_COLUMNS)
+
+
+LOAD_TRAINING_SET_SQL = """
+SELECT h.*, i.DeviceType, i.DeviceInfo, i.id_01, i.id_02, i.id_12, i.id_31
+FROM txn_history h LEFT JOIN txn_identity i ON h.TransactionID = i.TransactionID
+"""

@@ -218,3 +218,13 @@ def geo_coverage(located: DataFrame) -> DataFrame:
 
 
 _ = math
+
+
+DECISION_RATES_SQL = """
+WITH w AS (
+  SELECT timezone('UTC', time_bucket(INTERVAL 1 MINUTE, created_at AT TIME ZONE 'UTC') - k * INTERVAL 1 MINUTE) AS window_start, decision
+  FROM decision_log, (SELECT unnest(range(5)) AS k) ks
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, decision, count(*) AS events, count(*) / 300.0 AS rate_per_sec
+FROM w GROUP BY 1, 2, 3
+"""

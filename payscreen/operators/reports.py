@@ -352,3 +352,31 @@ def kept_rows(df: DataFrame, c: str, as_of: _dt.datetime, days: int) -> DataFram
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DAY"]
+
+
+HOURLY_DECISIONS_SQL = """
+SELECT timezone('UTC', date_trunc('hour', created_at AT TIME ZONE 'UTC')) AS hour, count(*) AS total,
+       count(*) FILTER (WHERE decision = 'ALLOW') AS allow,
+       count(*) FILTER (WHERE decision = 'CHALLENGE') AS challenge,
+       count(*) FILTER (WHERE decision = 'DENY') AS deny,
+       round(100.0 * count(*) FILTER (WHERE decision = 'DENY') / count(*), 2) AS deny_pct
+FROM decision_log
+WHERE created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND created_at >= TIMESTAMPTZ '2025-03-02 00:00:00+00'
+GROUP BY 1
+"""
+
+RETENTION_SPLIT_SQL = """
+SELECT 'payment_requests' AS table_name,
+       count(*) FILTER (WHERE NOT coalesce(received_at < TIMESTAMPTZ '2024-12-03 00:00:00+00', false)) AS keep_rows,
+       count(*) FILTER (WHERE coalesce(received_at < TIMESTAMPTZ '2024-12-03 00:00:00+00', false)) AS archive_rows
+FROM payment_requests
+UNION ALL
+SELECT 'cases', count(*) FILTER (WHERE NOT coalesce(created_at < TIMESTAMPTZ '2024-03-03 00:00:00+00', false)),
+       count(*) FILTER (WHERE coalesce(created_at < TIMESTAMPTZ '2024-03-03 00:00:00+00', false)) FROM cases
+UNION ALL
+SELECT 'decision_log', count(*) FILTER (WHERE NOT coalesce(created_at < TIMESTAMPTZ '2023-03-04 00:00:00+00', false)),
+       count(*) FILTER (WHERE coalesce(created_at < TIMESTAMPTZ '2023-03-04 00:00:00+00', false)) FROM decision_log
+UNION ALL
+SELECT 'audit_log', count(*) FILTER (WHERE NOT coalesce(ts < TIMESTAMPTZ '2018-03-05 00:00:00+00', false)),
+       count(*) FILTER (WHERE coalesce(ts < TIMESTAMPTZ '2018-03-05 00:00:00+00', false)) FROM audit_log
+"""

@@ -265,3 +265,10 @@ def list_entries(members: DataFrame, list_type: str = "deny", k: int = 20) -> Da
     ).limit(k)
     w = Window.orderBy(F.col("added_at").desc(), F.col("field").asc(), F.col("value").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "field", "value", "added_at", "expires_at")
+
+
+ACTIVE_RULES_SQL = """
+SELECT id, name, expression, action, priority,
+       CAST(row_number() OVER (ORDER BY priority DESC, id ASC) AS INTEGER) AS rank
+FROM fraud_rules WHERE enabled
+"""
