@@ -478,30 +478,55 @@ def running_event_total(events: DataFrame, probes: DataFrame, key: str, slice_le
     )
 
 
+def previous_row(df: DataFrame, key: str, ts: str, payload: list[str], slice_len: int = DAY) -> DataFrame:
+    """Adds ``_prev``: struct(_t, *payload) of the key's latest row with a strictly
+    earlier time (ties among those: the largest payload), or null.
+
+    Rows are partitioned by (key, slice); inside a slice a running max gives the
+    latest earlier row, and the latest row of earlier slices comes from one
+    aggregate row per (key, slice), so a busy key spreads over its slices."""
+    t = micros(ts)
+    d = df.withColumn("_t", t).withColumn("_s", F.col("_t") - F.pmod(F.col("_t"), F.lit(slice_len)))
+    item = F.struct(F.col("_t"), *[F.col(c) for c in payload])
+    within = Window.partitionBy(key, "_s").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(item).over(within))
+    last = d.groupBy(key, "_s").agg(F.max(item).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.withColumn("_carry", F.max("_last").over(earlier)).select(key, "_s", "_carry")
+    out = d.join(carry, [key, "_s"], "left")
+    return out.withColumn("_prev", F.greatest("_in", "_carry")).drop("_t", "_s", "_in", "_carry")
+
+
 def geo_anomalies(located: DataFrame, far_km: float = 500.0, hop_hours: int = 2) -> DataFrame:
-    """ip_card_mismatch, far_from_last (over ``far_km`` from the user's previous payment)
-    and country_hop_2h (an earlier payment within ``hop_hours`` in another country)."""
+    """ip_card_mismatch; far_from_last (over ``far_km`` from the user's previous
+    payment's merchant); country_hop_2h (an earlier payment of the user within
+    ``hop_hours`` in another non-null merchant country).
+
+    The hop is a difference of two trailing counts over (t - 2 h, t): earlier
+    payments with a country, minus earlier payments in this payment's country."""
     base = located.select(*ROW_KEY, "user_id", "ts", "merchant_lat", "merchant_lon", "merchant_country", "ip_country", "card_country")
-    t = micros("ts")
-    # Previous payment: greatest ts strictly below; among ties the largest coordinates struct.
-    w_prev = Window.partitionBy("user_id").orderBy(t.alias("_t")).rangeBetween(Window.unboundedPreceding, -1)
-    hop = hop_hours * HOUR
-    w_hop = Window.partitionBy("user_id").orderBy(t).rangeBetween(-(hop - 1), -1)
-    enriched = base.withColumn("_t", t).withColumn(
-        "_prev", F.max(F.struct(F.col("_t"), F.col("merchant_lat"), F.col("merchant_lon"))).over(
-            Window.partitionBy("user_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    with_prev = previous_row(base.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()), "user_id", "ts", ["merchant_lat", "merchant_lon"])
+    with_prev = with_prev.unionByName(
+        base.filter(F.col("user_id").isNull() | F.col("ts").isNull()).withColumn(
+            "_prev", F.lit(None).cast(with_prev.schema["_prev"].dataType)
         )
-    ).withColumn("_cmin", F.min("merchant_country").over(Window.partitionBy("user_id").orderBy("_t").rangeBetween(-(hop - 1), -1))
-    ).withColumn("_cmax", F.max("merchant_country").over(Window.partitionBy("user_id").orderBy("_t").rangeBetween(-(hop - 1), -1)))
-    del w_prev, w_hop
+    )
+    hop = hop_hours * HOUR
+    has_country = F.when(F.col("merchant_country").isNotNull(), 1).otherwise(0)
+    windows_all = [TrailingWindow(hop, {"_with_country": has_country}, right_closed=False)]
+    windows_same = [TrailingWindow(hop, {"_same_country": F.lit(1)}, right_closed=False)]
+    counted = trailing_window_stats(base.select(*ROW_KEY, "user_id", "ts", "merchant_country"), ["user_id"], "ts", windows_all, slice_len=hop)
+    counted = trailing_window_stats(counted, ["user_id", "merchant_country"], "ts", windows_same, slice_len=hop)
+    other = F.coalesce(F.col("_with_country"), F.lit(0.0)) - F.coalesce(F.col("_same_country"), F.lit(0.0))
+    hops = counted.select(*ROW_KEY, (F.col("merchant_country").isNotNull() & (other > 0)).alias("country_hop_2h"))
     dist = haversine_km(F.col("_prev.merchant_lat"), F.col("_prev.merchant_lon"), F.col("merchant_lat"), F.col("merchant_lon"))
-    c = F.col("merchant_country")
-    hop_flag = c.isNotNull() & ((F.col("_cmin") != c) | (F.col("_cmax") != c))
-    return enriched.select(
+    return with_prev.join(hops, ROW_KEY, "left").select(
         *ROW_KEY,
-        F.coalesce(F.col("ip_country").isNotNull() & F.col("card_country").isNotNull() & (F.col("ip_country") != F.col("card_country")), F.lit(False)).alias("ip_card_mismatch"),
+        F.coalesce(
+            F.col("ip_country").isNotNull() & F.col("card_country").isNotNull() & (F.col("ip_country") != F.col("card_country")), F.lit(False)
+        ).alias("ip_card_mismatch"),
         F.when(F.col("_prev").isNotNull(), dist > F.lit(far_km)).alias("far_from_last"),
-        F.coalesce(hop_flag, F.lit(False)).alias("country_hop_2h"),
+        F.coalesce(F.col("country_hop_2h"), F.lit(False)).alias("country_hop_2h"),
     )
 
 

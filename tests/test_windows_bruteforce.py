@@ -90,3 +90,49 @@ def test_history_features_match_direct(spark, accepted):
         else:
             assert pd.isna(r["amount_zscore"])
         assert bool(r["merchant_seen_before"]) == bool(((u["merchant_id"] == r["merchant_id"]) & (u["t"] < r["t"])).any())
+
+
+def test_geo_anomalies_match_direct(spark, sf01):
+    p = Pipeline(spark, sf01)
+    located = p.located
+    got = features.geo_anomalies(located).toPandas()
+    base = located.select("tenant_id", "event_id", "received_at", "user_id", "ts", "merchant_lat", "merchant_lon", "merchant_country", "ip_country", "card_country").toPandas()
+    m = base.merge(got, on=["tenant_id", "event_id", "received_at"])
+    m["t"] = _us(m["ts"])
+    by_user = {k: g for k, g in m.groupby("user_id")}
+    R = 6371.0
+    for _, r in m.iterrows():
+        u = by_user[r["user_id"]]
+        earlier = u[u["t"] < r["t"]]
+        if earlier.empty:
+            assert pd.isna(r["far_from_last"])
+        else:
+            last = earlier[earlier["t"] == earlier["t"].max()]
+            flags = set()
+            for _, q in last.iterrows():
+                vals = [q["merchant_lat"], q["merchant_lon"], r["merchant_lat"], r["merchant_lon"]]
+                if any(pd.isna(v) for v in vals):
+                    flags.add(None)
+                    continue
+                la1, lo1, la2, lo2 = np.radians(vals)
+                a = np.sin((la2 - la1) / 2) ** 2 + np.cos(la1) * np.cos(la2) * np.sin((lo2 - lo1) / 2) ** 2
+                flags.add(bool(2 * R * np.arcsin(np.sqrt(min(a, 1.0))) > 500))
+            got_flag = None if pd.isna(r["far_from_last"]) else bool(r["far_from_last"])
+            assert got_flag in flags
+        recent = u[(u["t"] < r["t"]) & (u["t"] > r["t"] - 2 * HOUR)]
+        hop = pd.notna(r["merchant_country"]) and bool((recent["merchant_country"].notna() & (recent["merchant_country"] != r["merchant_country"])).any())
+        assert bool(r["country_hop_2h"]) == hop
+        mismatch = pd.notna(r["ip_country"]) and pd.notna(r["card_country"]) and r["ip_country"] != r["card_country"]
+        assert bool(r["ip_card_mismatch"]) == mismatch
+    assert m["country_hop_2h"].any() and m["far_from_last"].fillna(False).any()
+
+
+def test_distance_null_and_known_case(spark):
+    df = spark.createDataFrame(
+        [(48.8566, 2.3522, 51.5074, -0.1278), (None, 2.3522, 51.5074, -0.1278), (0.0, 0.0, 0.0, 0.0)],
+        "user_lat double, user_lon double, merchant_lat double, merchant_lon double",
+    )
+    rows = features.with_distance(df).collect()
+    assert 340 < rows[0]["distance_km"] < 350 and rows[0]["distance_category"] == 3
+    assert rows[1]["distance_km"] is None and rows[1]["distance_category"] == 1
+    assert rows[2]["distance_km"] == 0.0 and rows[2]["distance_category"] == 0
