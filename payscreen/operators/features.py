@@ -72,25 +72,37 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
         *[m.try_cast(SUM_TYPE if w.exact else "double").alias(f"_m{i}_{n}") for i, w in enumerate(windows) for n, m in w.measures.items()],
     )
     usable = F.col("_t").isNotNull() & ~F.exists(F.array(*[F.col(f"_k.{k}") for k in keys]), lambda x: x.isNull())
-    live = base.filter(usable)
-    dead = base.filter(~usable)
-
     measure_cols = [f"_m{i}_{n}" for i, w in enumerate(windows) for n in w.measures]
-
-    def tagged(frame: DataFrame, kind: str, shift: int, slice_shift: int, keep_row: bool) -> DataFrame:
-        return frame.select(
-            F.col("_row") if keep_row else F.lit(None).cast(base.schema["_row"].dataType).alias("_row"),
-            "_k",
+    row_type = base.schema["_row"].dataType
+
+    # One pass over the input emits, per row, its own "self" row and one "carry"
+    # copy per window into the slice one window later (time shifted by the window
+    # length). Rows with a null key or time emit only a "dead" row, spread over
+    # many partitions by a hash, and get null measures.
+    def item(kind: str, slice_shift: int, shift: int, keep_row: bool) -> Column:
+        return F.struct(
+            (F.col("_row") if keep_row else F.lit(None).cast(row_type)).alias("_row"),
             (F.col("_s0") + F.lit(slice_shift * slice_len)).alias("_slice"),
             (F.col("_t") + F.lit(shift)).alias("_v"),
             F.lit(kind).alias("_kind"),
-            *measure_cols,
         )
 
-    parts = [tagged(live, "self", 0, 0, True)]
-    for i, w in enumerate(windows):
-        m = w.length // slice_len
-        parts.append(tagged(live, f"carry{i}", w.length, m, False))
+    live_items = [item("self", 0, 0, True)] + [
+        item(f"carry{i}", w.length // slice_len, w.length, False) for i, w in enumerate(windows)
+    ]
+    dead_item = F.struct(
+        F.col("_row"),
+        F.pmod(F.xxhash64("_row"), F.lit(1024)).alias("_slice"),
+        F.lit(None).cast("bigint").alias("_v"),
+        F.lit("dead").alias("_kind"),
+    )
+    exploded = base.select(
+        "_k",
+        *measure_cols,
+        F.explode(F.when(usable, F.array(*live_items)).otherwise(F.array(dead_item))).alias("_i"),
+    ).select("_i._row", "_k", "_i._slice", "_i._v", "_i._kind", *measure_cols)
+    parts = [exploded]
+    live = base.filter(usable)
 
     # Whole slices strictly between the row's slice and the one a window back come
     # from per-(key, slice) partial aggregates. A key has at most one aggregate row
@@ -114,7 +126,7 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
             )
         )
     rows = parts[0]
-    for p in parts[1:] + full_parts:
+    for p in full_parts:
         rows = rows.unionByName(p)
 
     part = Window.partitionBy("_k", "_slice")
@@ -138,11 +150,11 @@ def trailing_window_stats(df: DataFrame, keys: list[str], ts: str, windows: list
             total = F.coalesce(own, zero) + F.coalesce(carry_total, zero) - F.coalesce(carry_done, zero)
             if m > 1:
                 total = total + F.coalesce(F.sum(kind_sum(f"full{i}", c)).over(part), zero)
-            outs.append(total.alias(n))
-    computed = rows.select("_kind", "_row", *outs).filter(F.col("_kind") == "self")
-    types = {n: (SUM_TYPE if w.exact else "double") for w in windows for n in w.measures}
-    nulls = dead.select("_row", *[F.lit(None).cast(types[n]).alias(n) for n in names])
-    return computed.drop("_kind").unionByName(nulls).select("_row.*", *names)
+            outs.append((n, total))
+    dead = F.col("_kind") == "dead"
+    outs = [F.when(~dead, o).alias(n) for n, o in outs]
+    computed = rows.select("_kind", "_row", *outs).filter(F.col("_kind").isin("self", "dead"))
+    return computed.select("_row.*", *names)
 
 
 VELOCITY_COLUMNS = ["tx_count_1h", "tx_count_24h", "amount_sum_24h"]

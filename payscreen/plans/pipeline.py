@@ -39,11 +39,16 @@ class Pipeline:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return ingest.valid_payments(self.validated)
+        """Valid requests; dedup, pairing and features all start here, so they are
+        kept (memory, spilling to disk) instead of re-reading and re-validating the
+        requests for every branch."""
+        return ingest.valid_payments(self.validated).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return ingest.dedupe_payments(self.valid)
+        """Accepted payments, kept for the same reason: velocity, location, lists
+        and reports each read them."""
+        return ingest.dedupe_payments(self.valid).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def first_payments(self) -> DataFrame:
