@@ -201,9 +201,30 @@ def alert_queues(dec: DataFrame, cases: DataFrame) -> DataFrame:
     s = F.col("score").cast("double")
     q = F.when(s >= 0.7, "HIGH").when(s >= 0.3, "MEDIUM").otherwise("LOW")
     p = pending.select("decision_id", "event_id", s.alias("score"), q.alias("queue"))
-    # Three queues; each ranking is one ordered partition (an alert queue is a review list).
-    w = Window.partitionBy("queue").orderBy(F.col("score").desc(), F.col("decision_id").asc())
-    return p.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_within(p, "queue", [F.col("score").desc(), F.col("decision_id").asc()])
+
+
+def rank_within(df: DataFrame, group: str, order: list, partitions: int | None = None) -> DataFrame:
+    """Adds ``rank`` (1-based, int) per ``group`` value in ``order``, without putting a
+    group in one task: the rows are range-partitioned and sorted by (group, order),
+    numbered inside each partition, and shifted by the row counts of the earlier
+    partitions of the same group (a table of one row per partition and group).
+
+    Range bounds come from a sample, so the partitioned rows are checkpointed
+    (reliably, to the checkpoint folder) before they are used twice: both uses
+    then see the same assignment, even after an executor is lost."""
+    from ..plans.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    keys = [F.col(group).asc()] + order
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select("_pid", group, "_offset")
+    ranked = local.join(offsets, ["_pid", group]).withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int"))
+    return ranked.select(*df.columns, "rank")
 
 
 def queue_sizes(queues: DataFrame) -> DataFrame:

@@ -22,6 +22,16 @@ from .workspace import utc_session
 DEFAULT_AS_OF = "2025-03-03 00:00:00"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores (a
+    small or unsplittable file), so the stages before the first shuffle do not run
+    on one core. A large input already has many splits and is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF):
         self.spark = utc_session(spark)
@@ -31,7 +41,7 @@ class Pipeline:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return ingest.parse_payments(self.tables.payment_requests)
+        return ingest.parse_payments(spread(self.tables.payment_requests))
 
     @cached_property
     def validated(self) -> DataFrame:
