@@ -13,6 +13,7 @@ more than two slices of one key, and every frame is a running frame.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +23,12 @@ from ..functions.columns import (
     DAY,
     HOUR,
     MINUTE,
-    epoch_index,
     haversine_km,
     micros,
     utc_hour,
     utc_weekday,
 )
-from .ingest import PAYMENT_KEY, ROW_KEY, first_received
+from .ingest import ROW_KEY, first_received
 
 SUM_TYPE = "decimal(38,9)"
 
@@ -186,8 +186,8 @@ def velocity_snapshot(accepted: DataFrame, as_of, keys: list[str] | None = None)
     keys = keys or ["user_id"]
     t = F.col("ts")
     a = F.lit(as_of)
-    day_ago = F.lit(as_of - __import__("datetime").timedelta(days=1))
-    hour_ago = F.lit(as_of - __import__("datetime").timedelta(hours=1))
+    day_ago = F.lit(as_of - _dt.timedelta(days=1))
+    hour_ago = F.lit(as_of - _dt.timedelta(hours=1))
     recent = accepted.filter((t > day_ago) & (t <= a))
     return recent.groupBy(*keys).agg(
         F.count_if(t > hour_ago).cast("bigint").alias("tx_count_1h"),
@@ -442,13 +442,21 @@ def user_countries(payments: DataFrame, length: int) -> DataFrame:
     """
     occ = payments.filter(F.col("merchant_country").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", "merchant_country", micros("ts").alias("_s")
-    ).distinct()
-    w = Window.partitionBy("user_id", "merchant_country").orderBy("_s")
-    prev = F.lag("_s").over(w)
-    marked = occ.withColumn("_new", F.when(prev.isNull() | (F.col("_s") >= prev + F.lit(length)), 1).otherwise(0))
+    )
+    # Occurrences of one (user, country) inside one slice of the window's width are
+    # within one window of each other, so their covers merge into one interval:
+    # a partial aggregate per (user, country, slice) gives it.
+    per_slice = occ.groupBy("user_id", "merchant_country", (F.col("_s") - F.pmod(F.col("_s"), F.lit(length))).alias("_slice")).agg(
+        F.min("_s").alias("_first"), F.max("_s").alias("_last")
+    )
+    # Merge intervals of consecutive slices that overlap; a pair has one row per
+    # active slice, so this window is small even for a busy user.
+    w = Window.partitionBy("user_id", "merchant_country").orderBy("_slice")
+    prev_end = F.lag(F.col("_last") + F.lit(length)).over(w)
+    marked = per_slice.withColumn("_new", F.when(prev_end.isNull() | (F.col("_first") >= prev_end), 1).otherwise(0))
     marked = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     islands = marked.groupBy("user_id", "merchant_country", "_island").agg(
-        F.min("_s").alias("_start"), (F.max("_s") + F.lit(length)).alias("_end")
+        F.min("_first").alias("_start"), (F.max("_last") + F.lit(length)).alias("_end")
     )
     events = islands.select("user_id", F.col("_start").alias("_v"), F.lit(1).alias("_d")).unionByName(
         islands.select("user_id", F.col("_end").alias("_v"), F.lit(-1).alias("_d"))
@@ -465,8 +473,6 @@ def running_event_total(events: DataFrame, probes: DataFrame, key: str, slice_le
     """
     ev = events.withColumn("_slice", F.col("_v") - F.pmod(F.col("_v"), F.lit(slice_len)))
     per_slice = ev.groupBy(key, "_slice").agg(F.sum("_d").alias("_sd"))
-    ws = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.withColumn("_before", F.coalesce(F.sum("_sd").over(ws), F.lit(0))).select(key, "_slice", "_before")
 
     pr = probes.withColumn("_slice", F.col("_v") - F.pmod(F.col("_v"), F.lit(slice_len)))
     # Slices with probes but no events: the offset is the sum of all earlier event slices.
@@ -476,7 +482,6 @@ def running_event_total(events: DataFrame, probes: DataFrame, key: str, slice_le
     filled = all_slices.join(per_slice, [key, "_slice"], "left").withColumn(
         "_before", F.coalesce(F.sum(F.coalesce("_sd", F.lit(0))).over(ws2), F.lit(0))
     ).select(key, "_slice", "_before")
-    del offsets
 
     rows = ev.select(key, "_slice", "_v", "_d", F.lit(None).cast(pr.schema["tenant_id"].dataType).alias("tenant_id"),
                      F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("timestamp").alias("received_at"),
@@ -548,7 +553,6 @@ def accepted_first(accepted: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "PAYMENT_KEY",
     "ROW_KEY",
     "TrailingWindow",
     "trailing_window_stats",
@@ -560,5 +564,4 @@ __all__ = [
     "serving_features",
     "history_features",
     "geo_anomalies",
-    "epoch_index",
 ]

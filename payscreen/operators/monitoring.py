@@ -8,7 +8,6 @@ stream once a watermark is set.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,8 +216,6 @@ def geo_coverage(located: DataFrame) -> DataFrame:
     return by_status.unionByName(by_country)
 
 
-_ = math
-
 
 DECISION_RATES_SQL = """
 WITH w AS (

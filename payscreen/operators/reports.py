@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import DAY, HOUR, MINUTE, utc_date, utc_hour, utc_truncate
+from ..functions.columns import HOUR, MINUTE, utc_date, utc_hour, utc_truncate
 from .features import TrailingWindow, trailing_window_stats
 from .ingest import PAYMENT_KEY
 
@@ -351,7 +351,7 @@ def kept_rows(df: DataFrame, c: str, as_of: _dt.datetime, days: int) -> DataFram
     return df.filter(~F.coalesce(F.col(c) < F.lit(as_of - _dt.timedelta(days=days)), F.lit(False)))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["DAY"]
+
 
 
 HOURLY_DECISIONS_SQL = """
