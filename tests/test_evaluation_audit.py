@@ -128,3 +128,15 @@ def test_pseudonymise_is_idempotent(spark, sf01):
     changed = compliance.pseudonymise_changes(raw, as_of, "s", 15)
     assert changed.filter("changed").count() > 0
     assert changed.filter("changed AND NOT (user_id LIKE 'ANON_%' OR ip LIKE 'ANON_%')").count() == 0
+
+
+@pytest.mark.parametrize("field", ["actor", "action", "entity", "entity_id", "ts_text", "details", "ip_address"])
+def test_changing_any_signed_field_fails_verification(spark, field):
+    # Made-up audit entry for the test.
+    row = (7, "engine", "decision.created", "decision", "d7", T0, "2025-02-01T00:00:00Z", '{"score":0.5}', "10.1.2.3", None)
+    row = row[:9] + (_python_signature(row),)
+    logs = spark.createDataFrame([row], AUDIT)
+    assert compliance.verify_audit(logs, KEY).collect()[0]["valid_rows"] == 1
+    new = '{"score":0.6}' if field == "details" else "changed"
+    tampered = logs.withColumn(field, F.lit(new))
+    assert compliance.verify_audit(tampered, KEY).collect()[0]["invalid_ids"] == [7]
