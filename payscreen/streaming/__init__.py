@@ -1,0 +1 @@
+"""Structured Streaming queries: keyed state, windowed metrics, idempotent sinks."""
