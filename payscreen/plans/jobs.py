@@ -522,17 +522,18 @@ def audit_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.audit_format_check(Pipeline(spark, data_dir).tables.audit_log)
 
 
-RETENTION_TEST_DAYS = 15
+# Age after which payment and audit personal data is pseudonymised or redacted.
+PRIVACY_RETENTION_DAYS = 15
 
 
 def pseudonymise_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), RETENTION_TEST_DAYS)
+    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), PRIVACY_RETENTION_DAYS)
 
 
 def redact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return compliance.redact_audit(p.tables.audit_log, p.as_of, RETENTION_TEST_DAYS)
+    return compliance.redact_audit(p.tables.audit_log, p.as_of, PRIVACY_RETENTION_DAYS)
 
 
 def privacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,7 +617,7 @@ def _persisted(spark: SparkSession, df: DataFrame, name: str, partition_by: str
 
 def validate_payments_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation that writes valid rows to an accepted table and rejects, with their
-    reasons, to a quarantine table; returns every row with its verdict."""
+    reasons, to a quarantine table; returns every row with its validation result."""
     p = Pipeline(spark, data_dir)
     checked = _persisted(spark, p.validated, "validated")
     base = new_work_dir(spark, "intake")
@@ -689,15 +690,15 @@ def pseudonymise_payments_stored(spark: SparkSession, data_dir: str) -> DataFram
     touched) and returns the per-row changes."""
     p = Pipeline(spark, data_dir)
     salt = pseudonym_salt(spark)
-    compliance.pseudonymise(p.tables.payment_requests, p.as_of, salt, RETENTION_TEST_DAYS).write.parquet(
+    compliance.pseudonymise(p.tables.payment_requests, p.as_of, salt, PRIVACY_RETENTION_DAYS).write.parquet(
         new_work_dir(spark, "payment-requests-pseudonymised")
     )
-    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, salt, RETENTION_TEST_DAYS)
+    return compliance.pseudonymise_changes(p.tables.payment_requests, p.as_of, salt, PRIVACY_RETENTION_DAYS)
 
 
 def redact_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return _persisted(spark, compliance.redact_audit(p.tables.audit_log, p.as_of, RETENTION_TEST_DAYS), "audit-redacted")
+    return _persisted(spark, compliance.redact_audit(p.tables.audit_log, p.as_of, PRIVACY_RETENTION_DAYS), "audit-redacted")
 
 
 def privacy_log_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -758,4 +759,4 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymise_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return compliance.pseudonymise_dry_run(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), RETENTION_TEST_DAYS)
+    return compliance.pseudonymise_dry_run(p.tables.payment_requests, p.as_of, pseudonym_salt(spark), PRIVACY_RETENTION_DAYS)

@@ -23,7 +23,7 @@ def test_dedupe_keeps_one_row_per_key_and_time(spark, odd):
     assert acc.select("tenant_id", "event_id").distinct().count() == valid.select("tenant_id", "event_id").distinct().count()
 
 
-def test_every_row_gets_a_verdict_and_a_decision(spark, odd):
+def test_every_row_is_validated_and_decided(spark, odd):
     v = jobs.validate_payments(spark, odd)
     raw = jobs.Pipeline(spark, odd).tables.payment_requests
     assert v.count() == raw.count()
