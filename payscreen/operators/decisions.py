@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ingest import PAYMENT_KEY, ROW_KEY
+from .ingest import ACCEPTED_PAYMENTS_CTE, PAYMENT_KEY, ROW_KEY
 from .rules import LIST_FIELDS
 
 ALLOW_LIST_REASON = "Transaction on allow list"
@@ -263,3 +263,14 @@ def pending_challenges(challenges: DataFrame, as_of: _dt.datetime) -> DataFrame:
         .groupBy("challenge_type")
         .agg(F.count(F.lit(1)).alias("pending"))
     )
+
+
+ISSUE_CHALLENGES_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
+SELECT d.decision_id, d.event_id, f.user_id, CAST(d.score AS DOUBLE) AS risk_score,
+       CASE WHEN f.amount < 30 THEN 'NONE' WHEN f.amount > 10000 THEN 'HARDWARE_TOKEN'
+            WHEN d.score < 0.3 THEN 'NONE' WHEN d.score < 0.5 THEN 'OTP_SMS' WHEN d.score < 0.7 THEN 'BIOMETRIC'
+            WHEN d.score < 0.9 THEN 'PUSH_NOTIFICATION' ELSE 'HARDWARE_TOKEN' END AS challenge_type,
+       'PENDING' AS status, d.created_at
+FROM decision_log d LEFT JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+WHERE d.score > 0.3
+"""

@@ -28,7 +28,7 @@ from ..functions.columns import (
     utc_hour,
     utc_weekday,
 )
-from .ingest import ROW_KEY, first_received
+from .ingest import ACCEPTED_PAYMENTS_CTE, ROW_KEY, first_received
 
 SUM_TYPE = "decimal(38,9)"
 
@@ -565,3 +565,20 @@ __all__ = [
     "history_features",
     "geo_anomalies",
 ]
+
+
+PAYMENT_VELOCITY_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
+SELECT tenant_id, event_id, received_at, user_id, ts, amount,
+       count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(ts) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS tx_count_1h,
+       count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(ts) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS tx_count_24h,
+       sum(amount) OVER (PARTITION BY user_id ORDER BY epoch_us(ts) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS amount_sum_24h
+FROM accepted
+"""
+
+VELOCITY_SNAPSHOT_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
+SELECT user_id, count(*) FILTER (WHERE ts > TIMESTAMPTZ '2025-03-02 23:00:00+00') AS tx_count_1h,
+       count(*) AS tx_count_24h, sum(amount) AS amount_sum_24h
+FROM accepted
+WHERE ts > TIMESTAMPTZ '2025-03-02 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+GROUP BY user_id
+"""

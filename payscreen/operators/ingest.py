@@ -393,3 +393,49 @@ LOAD_TRAINING_SET_SQL = """
 SELECT h.*, i.DeviceType, i.DeviceInfo, i.id_01, i.id_02, i.id_12, i.id_31
 FROM txn_history h LEFT JOIN txn_identity i ON h.TransactionID = i.TransactionID
 """
+
+
+# Reference SQL (DuckDB) for intake: the same checks and the anchored retry window,
+# as common table expressions that the payment-based reports build on.
+VALID_PAYMENTS_CTE = """
+flat AS (
+  SELECT event_id, coalesce(tenant_id, 'default') AS tenant_id, idempotency_key, event_type, ts, received_at, amount,
+         coalesce(currency, 'EUR') AS currency, merchant.id AS merchant_id, merchant.name AS merchant_name, merchant.mcc AS mcc,
+         merchant.country AS merchant_country, merchant.lat AS merchant_lat, merchant.lon AS merchant_lon, card.card_id AS card_id,
+         CASE WHEN card.user_id = '' THEN 'unknown' ELSE card.user_id END AS user_id,
+         card.type AS card_type, card.bin AS card_bin, card.country AS card_country, context.ip AS ip_address,
+         context.geo AS client_geo, context.device_id AS device_id, context.channel AS channel, context.user_agent AS user_agent,
+         coalesce(context.proxy_vpn_flag, false) AS proxy_vpn_flag, context.lat AS user_lat, context.lon AS user_lon,
+         coalesce(has_initial_2fa, false) AS has_initial_2fa, metadata, merchant.country AS geo, merchant.mcc AS merchant_category,
+         card.type AS payment_method
+  FROM payment_requests
+),
+valid AS (
+  SELECT * FROM flat
+  WHERE coalesce(event_id, '') <> '' AND ts IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0
+    AND coalesce(merchant_id, '') <> '' AND coalesce(mcc, '') <> '' AND coalesce(merchant_country, '') <> ''
+    AND coalesce(card_id, '') <> '' AND coalesce(user_id, '') <> '' AND coalesce(card_type, '') <> ''
+    AND coalesce(channel, '') <> ''
+)"""
+
+ACCEPTED_PAYMENTS_CTE = VALID_PAYMENTS_CTE + """,
+chain(tenant_id, event_id, rx) AS (
+  SELECT tenant_id, event_id, min(received_at) FROM valid GROUP BY tenant_id, event_id
+  UNION ALL
+  SELECT c.tenant_id, c.event_id,
+         (SELECT min(v.received_at) FROM valid v
+          WHERE v.tenant_id = c.tenant_id AND v.event_id = c.event_id AND v.received_at >= c.rx + INTERVAL 24 HOUR)
+  FROM chain c WHERE c.rx IS NOT NULL
+),
+accepted AS (
+  SELECT v.* FROM valid v JOIN (SELECT DISTINCT tenant_id, event_id, rx FROM chain WHERE rx IS NOT NULL) c
+    ON v.tenant_id = c.tenant_id AND v.event_id = c.event_id AND v.received_at = c.rx
+  QUALIFY row_number() OVER (PARTITION BY v.tenant_id, v.event_id, v.received_at ORDER BY v.amount, v.ts) = 1
+),
+first_payments AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY tenant_id, event_id ORDER BY received_at, amount, ts) = 1
+)"""
+
+DEDUPE_PAYMENTS_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
+SELECT * FROM accepted
+"""

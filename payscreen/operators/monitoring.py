@@ -44,7 +44,7 @@ def friction_kpis(dec: DataFrame, window: str = "1 day") -> DataFrame:
 FRICTION_KPIS_SQL = """
 SELECT timezone('UTC', date_trunc('day', created_at AT TIME ZONE 'UTC')) AS window_start,
        timezone('UTC', date_trunc('day', created_at AT TIME ZONE 'UTC') + INTERVAL 1 DAY) AS window_end,
-       count(*) AS volume, CAST(round(avg(score), 4) AS DOUBLE) AS mean_score,
+       count(*) AS volume, CASE WHEN count(score) > 0 THEN CAST((2 * CAST(sum(score) * 10000 AS HUGEINT) + count(score)) // (2 * count(score)) AS DOUBLE) / 10000 END AS mean_score,
        round(100.0 * count(*) FILTER (WHERE decision = 'ALLOW') / count(*), 2) AS allow_pct,
        round(100.0 * count(*) FILTER (WHERE decision = 'CHALLENGE') / count(*), 2) AS challenge_pct,
        round(100.0 * count(*) FILTER (WHERE decision = 'DENY') / count(*), 2) AS deny_pct,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import HOUR, MINUTE, utc_date, utc_hour, utc_truncate
 from .features import TrailingWindow, trailing_window_stats
-from .ingest import PAYMENT_KEY
+from .ingest import ACCEPTED_PAYMENTS_CTE, PAYMENT_KEY
 
 
 def _since_midnight(df: DataFrame, c: str, as_of: _dt.datetime, days: int) -> DataFrame:
@@ -26,6 +26,8 @@ def _since_midnight(df: DataFrame, c: str, as_of: _dt.datetime, days: int) -> Da
 
 
 def _avg_score(c: str = "score", places: int = 4) -> Column:
+    """Mean score rounded half up. Stored scores are decimals, so the mean is exact
+    and does not depend on the order in which partitions are summed."""
     return F.round(F.avg(F.col(c)), places).cast("double")
 
 
@@ -46,7 +48,7 @@ def decisions_by_day(dec: DataFrame, as_of: _dt.datetime, days: int = 30) -> Dat
 
 DECISIONS_BY_DAY_SQL = """
 SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, decision, count(*) AS decisions,
-       CAST(round(avg(score), 4) AS DOUBLE) AS avg_score
+       CASE WHEN count(score) > 0 THEN CAST((2 * CAST(sum(score) * 10000 AS HUGEINT) + count(score)) // (2 * count(score)) AS DOUBLE) / 10000 END AS avg_score
 FROM decision_log
 WHERE created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND created_at >= TIMESTAMPTZ '2025-01-31 00:00:00+00'
 GROUP BY 1, 2
@@ -157,7 +159,7 @@ SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS total,
        count(*) FILTER (WHERE decision = 'ALLOW') AS allow,
        count(*) FILTER (WHERE decision = 'CHALLENGE') AS challenge,
        count(*) FILTER (WHERE decision = 'DENY') AS deny,
-       CAST(round(avg(score), 4) AS DOUBLE) AS avg_score, round(avg(latency_ms), 2) AS avg_latency_ms
+       CASE WHEN count(score) > 0 THEN CAST((2 * CAST(sum(score) * 10000 AS HUGEINT) + count(score)) // (2 * count(score)) AS DOUBLE) / 10000 END AS avg_score, round(avg(latency_ms), 2) AS avg_latency_ms
 FROM decision_log
 WHERE created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND created_at >= TIMESTAMPTZ '2025-01-31 00:00:00+00'
 GROUP BY 1
@@ -179,7 +181,7 @@ def decision_stats(dec: DataFrame) -> DataFrame:
 
 DECISION_STATS_SQL = """
 SELECT decision, count(*) AS decisions, round(100.0 * count(*) / (SELECT count(*) FROM decision_log), 2) AS pct,
-       CAST(round(avg(score), 4) AS DOUBLE) AS avg_score, CAST(min(score) AS DOUBLE) AS min_score,
+       CASE WHEN count(score) > 0 THEN CAST((2 * CAST(sum(score) * 10000 AS HUGEINT) + count(score)) // (2 * count(score)) AS DOUBLE) / 10000 END AS avg_score, CAST(min(score) AS DOUBLE) AS min_score,
        CAST(max(score) AS DOUBLE) AS max_score
 FROM decision_log GROUP BY decision
 """
@@ -380,3 +382,73 @@ UNION ALL
 SELECT 'audit_log', count(*) FILTER (WHERE NOT coalesce(ts < TIMESTAMPTZ '2018-03-05 00:00:00+00', false)),
        count(*) FILTER (WHERE coalesce(ts < TIMESTAMPTZ '2018-03-05 00:00:00+00', false)) FROM audit_log
 """
+
+
+_PAY = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE
+
+AMOUNT_BUCKETS_SQL = _PAY + """
+SELECT CASE WHEN amount < 50 THEN '<50' WHEN amount < 200 THEN '50-200' WHEN amount < 1000 THEN '200-1000' ELSE '1000+' END AS band,
+       count(*) AS payments, round(avg(amount), 2) AS avg_amount, sum(amount) AS total_amount, min(amount) AS min_amount
+FROM accepted WHERE ts >= TIMESTAMPTZ '2025-02-24 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+GROUP BY 1
+"""
+
+TOP_MERCHANTS_SQL = _PAY + """,
+d AS (SELECT d.*, f.merchant_id, f.amount FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+      WHERE d.created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND d.created_at >= TIMESTAMPTZ '2025-02-24 00:00:00+00'),
+g AS (SELECT merchant_id, count(*) AS payments, round(avg(amount), 2) AS avg_amount, sum(amount) AS total_amount,
+             CASE WHEN count(score) > 0 THEN CAST((2 * CAST(sum(score) * 10000 AS HUGEINT) + count(score)) // (2 * count(score)) AS DOUBLE) / 10000 END AS avg_score FROM d GROUP BY merchant_id)
+SELECT CAST(row_number() OVER (ORDER BY payments DESC, merchant_id ASC) AS INTEGER) AS rank, * FROM g
+ORDER BY payments DESC, merchant_id ASC LIMIT 20
+"""
+
+DENY_RATE_BY_HOUR_SQL = _PAY + """
+SELECT CAST(hour(f.ts AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS total, count(*) FILTER (WHERE d.decision = 'DENY') AS denied,
+       round(100.0 * count(*) FILTER (WHERE d.decision = 'DENY') / count(*), 2) AS deny_pct
+FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+GROUP BY 1
+"""
+
+RISKIEST_PAYMENTS_SQL = _PAY + """
+SELECT CAST(row_number() OVER (ORDER BY d.score DESC, d.decision_id ASC) AS INTEGER) AS rank,
+       d.decision_id, d.event_id, d.score, d.decision, f.amount, f.currency, d.created_at
+FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+WHERE d.score > 0.7 ORDER BY d.score DESC, d.decision_id ASC LIMIT 20
+"""
+
+RISKY_MERCHANTS_SQL = _PAY + """
+SELECT f.merchant_id, count(*) AS payments, CASE WHEN count(d.score) > 0 THEN CAST((2 * CAST(sum(d.score) * 10000 AS HUGEINT) + count(d.score)) // (2 * count(d.score)) AS DOUBLE) / 10000 END AS avg_score,
+       count(*) FILTER (WHERE d.decision = 'DENY') AS denied,
+       round(100.0 * count(*) FILTER (WHERE d.decision = 'DENY') / count(*), 2) AS deny_pct
+FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+WHERE d.created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND d.created_at >= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+GROUP BY f.merchant_id HAVING avg(CAST(d.score AS DOUBLE)) > 0.5 AND count(*) >= 10
+"""
+
+REPEAT_RISK_CARDS_SQL = _PAY + """
+SELECT f.card_id, count(*) AS high_risk_count, CASE WHEN count(d.score) > 0 THEN CAST((2 * CAST(sum(d.score) * 10000 AS HUGEINT) + count(d.score)) // (2 * count(d.score)) AS DOUBLE) / 10000 END AS avg_score, sum(f.amount) AS total_amount
+FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+WHERE d.created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND d.created_at >= TIMESTAMPTZ '2025-03-02 00:00:00+00' AND d.score > 0.7
+GROUP BY f.card_id HAVING count(*) >= 2
+"""
+
+CARD_BURSTS_SQL = _PAY + """,
+r AS (SELECT card_id, ts FROM accepted WHERE ts >= TIMESTAMPTZ '2025-03-02 23:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00'),
+c AS (SELECT card_id, count(*) OVER (PARTITION BY card_id ORDER BY epoch_us(ts) RANGE BETWEEN 300000000 PRECEDING AND CURRENT ROW) AS n FROM r)
+SELECT card_id, max(n) AS peak FROM c GROUP BY card_id HAVING max(n) > 3
+"""
+
+MULTI_COUNTRY_CARDS_SQL = _PAY + """
+SELECT card_id, string_agg(DISTINCT merchant_country, ', ' ORDER BY merchant_country) AS countries,
+       count(DISTINCT merchant_country) AS n_countries, count(*) AS payments, sum(amount) AS total_amount
+FROM accepted WHERE ts >= TIMESTAMPTZ '2025-03-02 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+GROUP BY card_id HAVING count(DISTINCT merchant_country) >= 3
+"""
+
+DUPLICATE_RATE_SQL = _PAY + """,
+r AS (SELECT timezone('UTC', date_trunc('hour', received_at AT TIME ZONE 'UTC')) AS hour, count(*) AS requests FROM valid GROUP BY 1),
+k AS (SELECT timezone('UTC', date_trunc('hour', received_at AT TIME ZONE 'UTC')) AS hour, count(*) AS kept FROM accepted GROUP BY 1)
+SELECT r.hour, r.requests, r.requests - coalesce(k.kept, 0) AS retries,
+       (r.requests - coalesce(k.kept, 0)) / r.requests AS retry_rate, (r.requests - coalesce(k.kept, 0)) / r.requests > 0.05 AS flagged
+FROM r LEFT JOIN k ON r.hour = k.hour
+"""
