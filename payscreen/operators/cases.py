@@ -309,3 +309,14 @@ share AS (
 )
 SELECT per.*, share.fraud_label_share FROM per LEFT JOIN share USING (assignee)
 """
+
+LABEL_CASES_SQL = """
+SELECT event_id, case_id, label, source, confidence, ts FROM (
+  SELECT l.* FROM fraud_labels l JOIN cases c ON l.case_id = c.case_id AND l.event_id = c.event_id
+)
+QUALIFY row_number() OVER (PARTITION BY event_id, label, source ORDER BY ts, case_id, confidence) = 1
+"""
+
+FIND_CASES_SQL = """
+SELECT * FROM cases WHERE status = 'open' AND queue = 'high_risk'
+"""

@@ -177,3 +177,13 @@ AUDIT_FORMAT_CHECK_SQL = """
 SELECT log_id, coalesce(signature IS NOT NULL AND length(signature) = 64 AND regexp_full_match(signature, '[0-9a-f]{64}'), false) AS well_formed
 FROM audit_log
 """
+
+PSEUDONYMISE_PAYMENTS_SQL = """
+WITH p AS (SELECT event_id, tenant_id, received_at, card.user_id AS u, context.ip AS ip0,
+                  coalesce(ts < TIMESTAMPTZ '2025-02-16 00:00:00+00', false) AS old FROM payment_requests),
+r AS (SELECT *,
+        CASE WHEN old AND u IS NOT NULL AND u <> '' AND NOT starts_with(u, 'ANON_') THEN 'ANON_' || left(sha256(u || 'test-salt-user_id'), 16) ELSE u END AS user_id,
+        CASE WHEN old AND ip0 IS NOT NULL AND ip0 <> '' AND NOT starts_with(ip0, 'ANON_') THEN 'ANON_' || left(sha256(ip0 || 'test-salt-ip'), 16) ELSE ip0 END AS ip
+      FROM p)
+SELECT event_id, tenant_id, received_at, user_id, ip, (u IS DISTINCT FROM user_id) OR (ip0 IS DISTINCT FROM ip) AS changed FROM r
+"""

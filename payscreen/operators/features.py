@@ -582,3 +582,61 @@ FROM accepted
 WHERE ts > TIMESTAMPTZ '2025-03-02 00:00:00+00' AND ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
 GROUP BY user_id
 """
+
+
+_LOCATED_CTE = ACCEPTED_PAYMENTS_CTE + r""",
+latest AS (
+  SELECT * FROM ip_locations QUALIFY row_number() OVER (PARTITION BY ip ORDER BY looked_up_at DESC, lat DESC, lon DESC) = 1
+),
+located AS (
+  SELECT a.*, l.lat AS l_lat, l.lon AS l_lon, l.country AS l_country, l.city_pop AS l_pop,
+         CASE WHEN a.user_lat IS NOT NULL AND a.user_lon IS NOT NULL THEN 'given'
+              WHEN a.ip_address IS NULL OR a.ip_address = '' THEN 'missing'
+              WHEN regexp_matches(a.ip_address, '^(10\.|127\.|0\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.)') THEN 'private'
+              WHEN l.ip IS NOT NULL AND l.success AND l.lat IS NOT NULL AND l.lon IS NOT NULL THEN 'located'
+              ELSE 'failed' END AS geo_status
+  FROM accepted a LEFT JOIN latest l ON a.ip_address = l.ip
+),
+geo AS (
+  SELECT tenant_id, event_id, received_at, ip_address, ts, amount, mcc, card_type, channel, merchant_country, merchant_lat, merchant_lon,
+         CASE WHEN geo_status = 'given' THEN user_lat WHEN geo_status = 'located' THEN l_lat END AS user_lat,
+         CASE WHEN geo_status = 'given' THEN user_lon WHEN geo_status = 'located' THEN l_lon END AS user_lon,
+         CASE WHEN geo_status = 'located' THEN l_country END AS ip_country,
+         CASE WHEN geo_status = 'located' THEN l_pop END AS city_pop, geo_status
+  FROM located
+),
+dist AS (
+  SELECT *, CASE WHEN user_lat IS NOT NULL AND user_lon IS NOT NULL AND merchant_lat IS NOT NULL AND merchant_lon IS NOT NULL
+                 THEN 2 * 6371.0 * asin(sqrt(least(
+                        pow(sin(radians(merchant_lat - user_lat) / 2), 2)
+                        + cos(radians(user_lat)) * cos(radians(merchant_lat)) * pow(sin(radians(merchant_lon - user_lon) / 2), 2), 1.0))) END AS distance_km
+  FROM geo
+)"""
+
+GEOLOCATE_PAYMENTS_SQL = "WITH RECURSIVE " + _LOCATED_CTE + """
+SELECT tenant_id, event_id, received_at, ip_address, user_lat, user_lon, ip_country, city_pop, geo_status FROM geo
+"""
+
+MERCHANT_DISTANCE_SQL = "WITH RECURSIVE " + _LOCATED_CTE + """
+SELECT tenant_id, event_id, received_at, distance_km,
+       CAST(CASE WHEN distance_km IS NULL THEN 1 WHEN distance_km < 10 THEN 0 WHEN distance_km < 50 THEN 1
+                 WHEN distance_km < 200 THEN 2 ELSE 3 END AS INTEGER) AS distance_category
+FROM dist
+"""
+
+SERVING_FEATURES_SQL = "WITH RECURSIVE " + _LOCATED_CTE + """
+SELECT tenant_id, event_id, received_at, amount,
+       CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS trans_hour,
+       CAST(isodow(ts AT TIME ZONE 'UTC') - 1 AS INTEGER) AS trans_day,
+       CASE WHEN mcc IS NULL OR mcc = '' THEN 5999 WHEN regexp_full_match(mcc, '[0-9]+') THEN TRY_CAST(mcc AS INTEGER) END AS merchant_mcc,
+       CASE WHEN card_type = 'virtual' THEN 1 ELSE 0 END AS card_type,
+       CASE channel WHEN 'app' THEN 0 WHEN 'web' THEN 1 WHEN 'pos' THEN 2 WHEN 'atm' THEN 3 ELSE 0 END AS channel,
+       CASE WHEN merchant_country = 'FR' THEN 0 ELSE 1 END AS is_international,
+       CASE WHEN hour(ts AT TIME ZONE 'UTC') >= 23 OR hour(ts AT TIME ZONE 'UTC') <= 5 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN isodow(ts AT TIME ZONE 'UTC') - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN amount < 100 THEN 0 WHEN amount < 500 THEN 1 WHEN amount < 2000 THEN 2 ELSE 3 END AS amount_category,
+       CAST(CASE WHEN distance_km IS NULL THEN 1 WHEN distance_km < 10 THEN 0 WHEN distance_km < 50 THEN 1
+                 WHEN distance_km < 200 THEN 2 ELSE 3 END AS INTEGER) AS distance_category,
+       CAST(CASE WHEN geo_status = 'located' THEN city_pop ELSE 100000 END AS INTEGER) AS city_pop
+FROM dist
+"""

@@ -272,3 +272,62 @@ SELECT id, name, expression, action, priority,
        CAST(row_number() OVER (ORDER BY priority DESC, id ASC) AS INTEGER) AS rank
 FROM fraud_rules WHERE enabled
 """
+
+
+MEMBERS_CTE = """
+o AS (SELECT * FROM watchlist_ops WHERE ts <= TIMESTAMPTZ '2025-03-03 00:00:00+00' QUALIFY row_number() OVER (PARTITION BY op_id ORDER BY ts) = 1),
+clears AS (SELECT list_type, field, ts AS cts, op_id AS cid FROM o WHERE op = 'clear'
+           QUALIFY row_number() OVER (PARTITION BY list_type, field ORDER BY ts DESC, op_id DESC) = 1),
+last_op AS (
+  SELECT o.* FROM o LEFT JOIN clears c ON o.list_type = c.list_type AND o.field = c.field
+  WHERE o.op IN ('add', 'remove') AND o.value IS NOT NULL AND (c.cts IS NULL OR o.ts > c.cts OR (o.ts = c.cts AND o.op_id > c.cid))
+  QUALIFY row_number() OVER (PARTITION BY o.list_type, o.field, o.value ORDER BY o.ts DESC, o.op_id DESC) = 1
+),
+members AS (
+  SELECT list_type, field, value, ts AS added_at, ts + to_microseconds(ttl_seconds * 1000000) AS expires_at FROM last_op
+  WHERE op = 'add' AND (ttl_seconds IS NULL OR ts + to_microseconds(ttl_seconds * 1000000) > TIMESTAMPTZ '2025-03-03 00:00:00+00')
+)"""
+
+LIST_MEMBERSHIP_SQL = "WITH " + MEMBERS_CTE + """
+SELECT * FROM members
+"""
+
+LIST_ENTRIES_SQL = "WITH " + MEMBERS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY added_at DESC, field ASC, value ASC) AS INTEGER) AS rank, field, value, added_at, expires_at
+FROM members WHERE list_type = 'deny' ORDER BY added_at DESC, field ASC, value ASC LIMIT 20
+"""
+
+UPSERT_RULES_SQL = """
+WITH last AS (SELECT * FROM rule_changes QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1),
+firsts AS (SELECT id, min(changed_at) AS first_at FROM rule_changes GROUP BY id)
+SELECT coalesce(r.id, l.id) AS id,
+       CASE WHEN l.id IS NOT NULL THEN l.name ELSE r.name END AS name,
+       CASE WHEN l.id IS NOT NULL THEN l.expression ELSE r.expression END AS expression,
+       CASE WHEN l.id IS NOT NULL THEN l.action ELSE r.action END AS action,
+       CASE WHEN l.id IS NOT NULL THEN l.priority ELSE r.priority END AS priority,
+       CASE WHEN l.id IS NOT NULL THEN l.enabled ELSE r.enabled END AS enabled,
+       CASE WHEN l.id IS NOT NULL THEN l.description ELSE r.description END AS description,
+       CASE WHEN l.id IS NOT NULL THEN l.metadata ELSE r.metadata END AS metadata,
+       coalesce(r.created_at, f.first_at) AS created_at,
+       CASE WHEN l.id IS NOT NULL THEN l.changed_at ELSE r.updated_at END AS updated_at
+FROM fraud_rules r FULL JOIN last l ON r.id = l.id LEFT JOIN firsts f ON f.id = coalesce(r.id, l.id)
+"""
+
+
+def _match_lists_sql() -> str:
+    from .ingest import ACCEPTED_PAYMENTS_CTE
+
+    sources = {"user_id": "user_id", "ip_address": "ip_address", "device_id": "device_id", "merchant_id": "merchant_id", "geo": "merchant_country"}
+    stacked = " UNION ALL ".join(
+        "SELECT tenant_id, event_id, received_at, '" + f + "' AS field, " + c + " AS value FROM accepted" for f, c in sources.items()
+    )
+    return (
+        "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + "," + MEMBERS_CTE + ",\nstacked AS (" + stacked + ")\n"
+        "SELECT s.tenant_id, s.event_id, s.received_at, m.list_type, s.field, s.value,\n"
+        "       format('{} ''{}'' is on {} list', s.field, s.value, m.list_type) AS reason\n"
+        "FROM stacked s JOIN members m ON s.field = m.field AND s.value = m.value\n"
+        "WHERE s.value IS NOT NULL AND s.value <> '' AND m.list_type IN ('deny', 'allow')\n"
+    )
+
+
+MATCH_LISTS_SQL = _match_lists_sql()
