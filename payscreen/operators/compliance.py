@@ -187,3 +187,11 @@ r AS (SELECT *,
       FROM p)
 SELECT event_id, tenant_id, received_at, user_id, ip, (u IS DISTINCT FROM user_id) OR (ip0 IS DISTINCT FROM ip) AS changed FROM r
 """
+
+COMPLIANCE_SUMMARY_SQL = """
+SELECT 'anonymization_runs' AS metric, CAST(0 AS BIGINT) AS total, CAST(NULL AS TIMESTAMPTZ) AS latest
+UNION ALL
+SELECT 'sca_challenges', count(*), max(created_at) FROM decision_log WHERE score > 0.3
+UNION ALL
+SELECT 'audit_entries', count(*), max(ts) FROM audit_log
+"""

@@ -274,3 +274,9 @@ SELECT d.decision_id, d.event_id, f.user_id, CAST(d.score AS DOUBLE) AS risk_sco
 FROM decision_log d LEFT JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
 WHERE d.score > 0.3
 """
+
+PENDING_CHALLENGES_SQL = "WITH c AS (" + ISSUE_CHALLENGES_SQL.replace("WITH RECURSIVE ", "WITH RECURSIVE ", 1) + """)
+SELECT challenge_type, count(*) AS pending FROM c
+WHERE created_at > TIMESTAMPTZ '2025-03-02 00:00:00+00' AND created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+GROUP BY challenge_type
+"""

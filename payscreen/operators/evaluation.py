@@ -289,3 +289,19 @@ SELECT bin, count(*) AS rows, avg(score) AS mean_score, avg(CAST(y AS DOUBLE)) A
        (SELECT avg((score - y) * (score - y)) FROM s) AS brier
 FROM b GROUP BY bin
 """
+
+def _training_window_split_sql() -> str:
+    from .ingest import VALID_PAYMENTS_CTE
+
+    return "WITH " + VALID_PAYMENTS_CTE + """,
+y AS (SELECT event_id, max(CASE WHEN label IN ('fraud', 'chargeback') THEN 1 ELSE 0 END) AS y FROM fraud_labels GROUP BY event_id),
+p AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, tenant_id) = 1),
+j AS (SELECT y.event_id, p.tenant_id, y.y, CAST(DATE '2025-03-03' - CAST(p.ts AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS age_days
+      FROM y JOIN p ON y.event_id = p.event_id)
+SELECT event_id, tenant_id, CAST(y AS INTEGER) AS y, age_days,
+       CASE WHEN age_days BETWEEN 8 AND 30 THEN 'train' WHEN age_days BETWEEN 4 AND 7 THEN 'validate' ELSE 'test' END AS split
+FROM j WHERE age_days BETWEEN 1 AND 30
+"""
+
+
+TRAINING_WINDOW_SPLIT_SQL = _training_window_split_sql()

@@ -439,3 +439,52 @@ first_payments AS (
 DEDUPE_PAYMENTS_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
 SELECT * FROM accepted
 """
+
+PARSE_PAYMENTS_SQL = "WITH " + VALID_PAYMENTS_CTE + """
+SELECT * FROM flat
+"""
+
+VALIDATE_PAYMENTS_SQL = "WITH " + VALID_PAYMENTS_CTE + """,
+checked AS (
+  SELECT *, list_filter([
+      CASE WHEN coalesce(event_id, '') = '' THEN 'missing_event_id' END,
+      CASE WHEN ts IS NULL THEN 'missing_ts' END,
+      CASE WHEN amount IS NULL OR isnan(amount) OR NOT amount > 0 THEN 'bad_amount' END,
+      CASE WHEN coalesce(merchant_id, '') = '' THEN 'missing_merchant_id' END,
+      CASE WHEN coalesce(mcc, '') = '' THEN 'missing_mcc' END,
+      CASE WHEN coalesce(merchant_country, '') = '' THEN 'missing_merchant_country' END,
+      CASE WHEN coalesce(card_id, '') = '' THEN 'missing_card_id' END,
+      CASE WHEN coalesce(user_id, '') = '' THEN 'missing_user_id' END,
+      CASE WHEN coalesce(card_type, '') = '' THEN 'missing_card_type' END,
+      CASE WHEN coalesce(channel, '') = '' THEN 'missing_channel' END
+    ], lambda x: x IS NOT NULL) AS reject_reasons
+  FROM flat
+)
+SELECT * EXCLUDE (reject_reasons), len(reject_reasons) = 0 AS valid, reject_reasons FROM checked
+"""
+
+APPEND_EVENTS_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """
+SELECT event_id, tenant_id, ts, event_type, idempotency_key, amount, currency, merchant_id, mcc, merchant_country, card_id,
+       user_id, channel, ip_address, device_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM first_payments
+"""
+
+APPEND_DECISIONS_SQL = """
+SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS created_date FROM decision_log
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH known AS (SELECT DISTINCT event_id FROM payment_requests WHERE event_id IS NOT NULL)
+SELECT 'decision_log' AS table_name, 'duplicate_key' AS check_name,
+       CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM decision_log GROUP BY decision_id HAVING count(*) > 1)), 0) AS BIGINT) AS bad_rows
+UNION ALL SELECT 'decision_log', 'orphan_event', (SELECT count(*) FROM decision_log d WHERE d.event_id IS NULL OR d.event_id NOT IN (SELECT event_id FROM known))
+UNION ALL SELECT 'decision_log', 'bad_decision', (SELECT count(*) FROM decision_log WHERE decision IS NULL OR decision NOT IN ('ALLOW', 'CHALLENGE', 'DENY'))
+UNION ALL SELECT 'decision_log', 'score_out_of_range', (SELECT count(*) FROM decision_log WHERE score IS NOT NULL AND (score < 0 OR score > 1))
+UNION ALL SELECT 'cases', 'duplicate_key', CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM cases GROUP BY case_id HAVING count(*) > 1)), 0) AS BIGINT)
+UNION ALL SELECT 'cases', 'orphan_event', (SELECT count(*) FROM cases c WHERE c.event_id IS NULL OR c.event_id NOT IN (SELECT event_id FROM known))
+UNION ALL SELECT 'cases', 'bad_status', (SELECT count(*) FROM cases WHERE status IS NULL OR status NOT IN ('open', 'in_progress', 'closed'))
+UNION ALL SELECT 'cases', 'duplicate_event', CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM cases GROUP BY event_id HAVING count(DISTINCT case_id) > 1)), 0) AS BIGINT)
+UNION ALL SELECT 'fraud_labels', 'duplicate_key', CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM fraud_labels GROUP BY event_id, label, source HAVING count(*) > 1)), 0) AS BIGINT)
+UNION ALL SELECT 'fraud_labels', 'orphan_event', (SELECT count(*) FROM fraud_labels l WHERE l.event_id IS NULL OR l.event_id NOT IN (SELECT event_id FROM known))
+UNION ALL SELECT 'fraud_labels', 'bad_label', (SELECT count(*) FROM fraud_labels WHERE label IS NULL OR label NOT IN ('fraud', 'legit', 'chargeback', 'fp'))
+"""
