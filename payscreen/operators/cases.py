@@ -320,3 +320,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id, label, source ORDER BY ts, cas
 FIND_CASES_SQL = """
 SELECT * FROM cases WHERE status = 'open' AND queue = 'high_risk'
 """
+
+CASES_WITH_LABELS_SQL = """
+WITH l AS (SELECT DISTINCT event_id, label, source, confidence, ts, case_id, metadata FROM fraud_labels),
+per AS (SELECT event_id, list({'label': label, 'source': source, 'confidence': confidence, 'ts': ts} ORDER BY ts, label, source, confidence) AS labels
+        FROM l GROUP BY event_id)
+SELECT c.case_id, c.event_id, c.status, c.queue, coalesce(per.labels, []) AS labels
+FROM cases c LEFT JOIN per ON c.event_id = per.event_id
+"""

@@ -280,3 +280,7 @@ SELECT challenge_type, count(*) AS pending FROM c
 WHERE created_at > TIMESTAMPTZ '2025-03-02 00:00:00+00' AND created_at <= TIMESTAMPTZ '2025-03-03 00:00:00+00'
 GROUP BY challenge_type
 """
+
+RESOLVE_CHALLENGES_SQL = "WITH c AS (" + ISSUE_CHALLENGES_SQL + """)
+SELECT decision_id, event_id, user_id, risk_score, challenge_type, created_at, status, CAST(NULL AS TIMESTAMPTZ) AS completed_at FROM c
+"""

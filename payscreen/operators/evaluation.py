@@ -305,3 +305,20 @@ FROM j WHERE age_days BETWEEN 1 AND 30
 
 
 TRAINING_WINDOW_SPLIT_SQL = _training_window_split_sql()
+
+CLASSIFICATION_REPORT_SQL = "WITH s AS (" + LABELLED_SCORES_SQL + """),
+m AS (SELECT count(*) FILTER (WHERE score > 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE score > 0.5 AND y = 0) AS fp,
+             count(*) FILTER (WHERE NOT score > 0.5 AND y = 0) AS tn, count(*) FILTER (WHERE NOT score > 0.5 AND y = 1) AS fn FROM s),
+k AS (SELECT *,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0,
+        tp + fn AS s1, tn + fp AS s0 FROM m),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1_1,
+                CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f1_0, s0 + s1 AS n FROM k)
+SELECT 'legit' AS class, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support, tp, fp, tn, fn FROM f
+UNION ALL SELECT 'fraud', p1, r1, f1_1, s1, tp, fp, tn, fn FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n, tp, fp, tn, fn FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN n > 0 THEN (p0 * s0 + p1 * s1) / n ELSE 0.0 END, CASE WHEN n > 0 THEN (r0 * s0 + r1 * s1) / n ELSE 0.0 END,
+                 CASE WHEN n > 0 THEN (f1_0 * s0 + f1_1 * s1) / n ELSE 0.0 END, n, tp, fp, tn, fn FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END, n, tp, fp, tn, fn FROM f
+"""

@@ -488,3 +488,19 @@ UNION ALL SELECT 'fraud_labels', 'duplicate_key', CAST(coalesce((SELECT sum(n) F
 UNION ALL SELECT 'fraud_labels', 'orphan_event', (SELECT count(*) FROM fraud_labels l WHERE l.event_id IS NULL OR l.event_id NOT IN (SELECT event_id FROM known))
 UNION ALL SELECT 'fraud_labels', 'bad_label', (SELECT count(*) FROM fraud_labels WHERE label IS NULL OR label NOT IN ('fraud', 'legit', 'chargeback', 'fp'))
 """
+
+REPLAY_DECISIONS_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """,
+acc AS (SELECT DISTINCT tenant_id, event_id, received_at FROM accepted),
+retry AS (SELECT DISTINCT v.tenant_id, v.event_id, v.received_at FROM valid v
+          WHERE NOT EXISTS (SELECT 1 FROM acc a WHERE a.tenant_id = v.tenant_id AND a.event_id = v.event_id AND a.received_at = v.received_at)),
+best AS (SELECT r.tenant_id, r.event_id, r.received_at, d.decision_id, d.decision FROM retry r
+         JOIN decision_log d ON d.tenant_id = r.tenant_id AND d.event_id = r.event_id AND d.created_at <= r.received_at
+         QUALIFY row_number() OVER (PARTITION BY r.tenant_id, r.event_id, r.received_at ORDER BY d.created_at DESC, d.decision_id DESC) = 1)
+SELECT v.tenant_id, v.event_id, v.received_at,
+       CASE WHEN a.event_id IS NOT NULL THEN 'new' WHEN b.decision_id IS NOT NULL THEN 'replayed' ELSE 'rescore' END AS outcome,
+       CASE WHEN a.event_id IS NULL THEN b.decision_id END AS decision_id,
+       CASE WHEN a.event_id IS NULL THEN b.decision END AS decision
+FROM valid v
+LEFT JOIN acc a ON a.tenant_id = v.tenant_id AND a.event_id = v.event_id AND a.received_at = v.received_at
+LEFT JOIN best b ON b.tenant_id = v.tenant_id AND b.event_id = v.event_id AND b.received_at = v.received_at
+"""

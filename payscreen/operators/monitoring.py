@@ -225,3 +225,26 @@ WITH w AS (
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, decision, count(*) AS events, count(*) / 300.0 AS rate_per_sec
 FROM w GROUP BY 1, 2, 3
 """
+
+
+def _payments_sql(body: str) -> str:
+    from .features import _LOCATED_CTE
+
+    return "WITH RECURSIVE " + _LOCATED_CTE + body
+
+
+GEO_COVERAGE_SQL = _payments_sql("""
+SELECT geo_status, CAST(NULL AS VARCHAR) AS country, count(*) AS payments FROM geo GROUP BY geo_status
+UNION ALL
+SELECT 'located', ip_country, count(*) FROM geo WHERE geo_status = 'located' GROUP BY ip_country
+""")
+
+TOP_COUNTRIES_SQL = _payments_sql(""",
+w AS (SELECT timezone('UTC', time_bucket(INTERVAL 5 MINUTE, d.created_at AT TIME ZONE 'UTC')) AS window_start, f.merchant_country AS country
+      FROM decision_log d JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id
+      WHERE f.merchant_country IS NOT NULL),
+g AS (SELECT window_start, country, count(*) AS decisions FROM w GROUP BY 1, 2),
+r AS (SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY decisions DESC, country ASC) AS INTEGER) AS rank,
+             country, decisions FROM g)
+SELECT * FROM r WHERE rank <= 10
+""")
