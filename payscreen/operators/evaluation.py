@@ -322,3 +322,31 @@ UNION ALL SELECT 'weighted avg', CASE WHEN n > 0 THEN (p0 * s0 + p1 * s1) / n EL
                  CASE WHEN n > 0 THEN (f1_0 * s0 + f1_1 * s1) / n ELSE 0.0 END, n, tp, fp, tn, fn FROM f
 UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END, n, tp, fp, tn, fn FROM f
 """
+
+THRESHOLD_SWEEP_SQL = "WITH s AS (" + LABELLED_SCORES_SQL + """),
+t AS (SELECT CAST(range AS DOUBLE) / 100 AS threshold FROM range(0, 101)),
+tot AS (SELECT count(*) FILTER (WHERE y = 1) AS P, count(*) FILTER (WHERE y = 0) AS N FROM s),
+c AS (SELECT t.threshold, count(*) FILTER (WHERE s.y = 1 AND s.score >= t.threshold) AS tp,
+             count(*) FILTER (WHERE s.y = 0 AND s.score >= t.threshold) AS fp
+      FROM t, s GROUP BY t.threshold),
+m AS (SELECT c.threshold, c.tp, c.fp, tot.P - c.tp AS fn, tot.N - c.fp AS tn,
+             CASE WHEN c.tp + c.fp > 0 THEN c.tp / (c.tp + c.fp) ELSE 0.0 END AS precision,
+             CASE WHEN tot.P > 0 THEN c.tp / tot.P END AS recall,
+             CASE WHEN tot.N > 0 THEN c.fp / tot.N END AS fpr,
+             (CASE WHEN c.tp + c.fp > 0 THEN c.tp / (c.tp + c.fp) ELSE 0.0 END) / (tot.P / (tot.P + tot.N)) AS lift,
+             CAST(c.fp * 1.0 + (tot.P - c.tp) * 10.0 AS DOUBLE) AS cost
+      FROM c, tot)
+SELECT threshold, tp, fp, fn, tn, precision, recall, fpr, lift, cost,
+       row_number() OVER (ORDER BY CASE WHEN fpr <= 0.02 THEN 0 ELSE 1 END, cost, threshold) = 1 AND fpr <= 0.02 AS chosen
+FROM m
+"""
+
+SCORE_SEPARATION_SQL = "WITH s AS (" + LABELLED_SCORES_SQL + """),
+q AS (SELECT quantile_cont(score, 0.9) FILTER (WHERE y = 0) AS lp, quantile_cont(score, 0.5) FILTER (WHERE y = 1) AS fp FROM s),
+k AS (SELECT 0.25 / (fp - lp) AS scale, 0.5 - 0.25 / (fp - lp) * lp AS off FROM q),
+staged AS (SELECT 'raw' AS stage, y, score AS v FROM s
+           UNION ALL SELECT 'calibrated', y, least(greatest(k.scale * s.score + k.off, 0.0), 1.0) FROM s, k)
+SELECT stage, CAST(y AS INTEGER) AS y, count(*) AS rows, avg(v) AS mean, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.9) AS p90
+FROM staged GROUP BY stage, y
+"""
