@@ -284,3 +284,17 @@ GROUP BY challenge_type
 RESOLVE_CHALLENGES_SQL = "WITH c AS (" + ISSUE_CHALLENGES_SQL + """)
 SELECT decision_id, event_id, user_id, risk_score, challenge_type, created_at, status, CAST(NULL AS TIMESTAMPTZ) AS completed_at FROM c
 """
+
+BLEND_SCORES_SQL = """
+WITH rs AS (
+  SELECT id, coalesce(TRY_CAST(json_extract_string(metadata, '$.score') AS DOUBLE),
+                      CASE json_extract_string(metadata, '$.severity') WHEN 'high' THEN 0.9 WHEN 'medium' THEN 0.6 WHEN 'low' THEN 0.3 END,
+                      CASE action WHEN 'deny' THEN 1.0 WHEN 'challenge' THEN 0.7 WHEN 'review' THEN 0.5 ELSE 0.0 END) AS rule_score
+  FROM fraud_rules
+),
+hits AS (SELECT d.decision_id, max(rs.rule_score) AS rule_score
+         FROM (SELECT decision_id, unnest(rule_hits) AS rule_id FROM decision_log) d JOIN rs ON rs.id = d.rule_id GROUP BY d.decision_id)
+SELECT d.decision_id, d.event_id, CAST(d.score AS DOUBLE) AS model_score, coalesce(h.rule_score, 0.0) AS rule_score,
+       0.7 * CAST(d.score AS DOUBLE) + 0.3 * coalesce(h.rule_score, 0.0) AS blended_score
+FROM decision_log d LEFT JOIN hits h ON d.decision_id = h.decision_id
+"""

@@ -350,3 +350,14 @@ SELECT stage, CAST(y AS INTEGER) AS y, count(*) AS rows, avg(v) AS mean, quantil
        quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.9) AS p90
 FROM staged GROUP BY stage, y
 """
+
+ROLLING_AUC_SQL = "WITH s AS (" + LABELLED_SCORES_SQL + """),
+sd AS (SELECT score, y, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d FROM s),
+days AS (SELECT DISTINCT d AS day FROM sd),
+c AS (SELECT days.day, sd.score, count(*) FILTER (WHERE sd.y = 1) AS pos, count(*) FILTER (WHERE sd.y = 0) AS neg
+      FROM days JOIN sd ON sd.d BETWEEN days.day - INTERVAL 6 DAY AND days.day GROUP BY days.day, sd.score),
+r AS (SELECT day, pos, neg, coalesce(sum(neg) OVER (PARTITION BY day ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+SELECT day, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY day
+"""
