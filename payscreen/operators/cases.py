@@ -328,3 +328,22 @@ per AS (SELECT event_id, list({'label': label, 'source': source, 'confidence': c
 SELECT c.case_id, c.event_id, c.status, c.queue, coalesce(per.labels, []) AS labels
 FROM cases c LEFT JOIN per ON c.event_id = per.event_id
 """
+
+OPEN_CASES_SQL = """
+WITH d AS (SELECT * FROM decision_log WHERE decision IN ('CHALLENGE', 'DENY')
+           AND event_id NOT IN (SELECT event_id FROM cases WHERE event_id IS NOT NULL)),
+f AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY created_at, decision_id) = 1)
+SELECT event_id, 'case_auto_' || left(sha256(event_id), 24) AS case_id, 'review' AS queue, 'open' AS status, 0 AS priority,
+       CAST(json_object('event_id', event_id, 'decision_id', decision_id, 'decision', decision, 'score', CAST(score AS DOUBLE)) AS VARCHAR) AS notes,
+       created_at
+FROM f
+"""
+
+ROUTE_CASES_SQL = """
+SELECT decision_id, event_id, CASE WHEN decision = 'DENY' THEN 'high_risk' ELSE 'medium_risk' END AS queue,
+       CASE WHEN decision = 'DENY' THEN 2 ELSE 1 END AS priority,
+       CAST(json_object('event_id', event_id, 'decision_id', decision_id, 'decision', decision, 'score', CAST(score AS DOUBLE),
+                        'tenant_id', tenant_id, 'queue', CASE WHEN decision = 'DENY' THEN 'high_risk' ELSE 'medium_risk' END,
+                        'priority', CASE WHEN decision = 'DENY' THEN 2 ELSE 1 END) AS VARCHAR) AS message
+FROM decision_log WHERE decision IN ('DENY', 'CHALLENGE')
+"""

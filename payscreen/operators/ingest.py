@@ -504,3 +504,11 @@ FROM valid v
 LEFT JOIN acc a ON a.tenant_id = v.tenant_id AND a.event_id = v.event_id AND a.received_at = v.received_at
 LEFT JOIN best b ON b.tenant_id = v.tenant_id AND b.event_id = v.event_id AND b.received_at = v.received_at
 """
+
+DECISION_MESSAGES_SQL = """
+SELECT decision_id, event_id AS key,
+       CAST(json_object('event_id', event_id, 'decision_id', decision_id, 'decision', decision, 'score', CAST(score AS DOUBLE),
+                        'tenant_id', tenant_id, 'timestamp', strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ'),
+                        'metadata', json_object('reasons', reasons, 'rule_hits', rule_hits)) AS VARCHAR) AS value
+FROM decision_log
+"""
