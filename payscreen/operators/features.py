@@ -390,14 +390,17 @@ def history_features(accepted: DataFrame) -> DataFrame:
         slice_len=DAY,
     )
     n = F.col("_n")
-    mean = F.col("_sum") / F.nullif(n, F.lit(0))
-    var = (n * F.col("_sumsq") - F.col("_sum") * F.col("_sum")) / (n * n)
-    std = F.sqrt(var.cast("double"))
+    nd = F.nullif(n.cast("double"), F.lit(0.0))
+    # Exact decimal numerator (an all-equal history gives exactly 0); divisions in
+    # double, since decimal division would cut the result to six places.
+    mean = F.col("_sum").cast("double") / nd
+    var = (n * F.col("_sumsq") - F.col("_sum") * F.col("_sum")).cast("double") / (nd * nd)
+    std = F.sqrt(var)
     prior = prior.select(
         *ROW_KEY,
         F.coalesce(n.cast("bigint"), F.lit(0)).alias("user_prior_30d"),
-        mean.cast("double").alias("user_mean_amount_30d"),
-        F.when((n >= 2) & (std > 0), (F.col("amount") - mean.cast("double")) / std).alias("amount_zscore"),
+        mean.alias("user_mean_amount_30d"),
+        F.when((n >= 2) & (std > 0), (F.col("amount") - mean) / std).alias("amount_zscore"),
     )
 
     device_first = base.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min("ts").alias("device_first_seen"))
@@ -640,3 +643,23 @@ SELECT tenant_id, event_id, received_at, amount,
        CAST(CASE WHEN geo_status = 'located' THEN city_pop ELSE 100000 END AS INTEGER) AS city_pop
 FROM dist
 """
+
+
+HISTORY_FEATURES_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """,
+a AS (SELECT *, epoch_us(ts) AS t FROM accepted),
+h AS (
+  SELECT tenant_id, event_id, received_at, amount, merchant_id, user_id, t, ts,
+         count(*) OVER (PARTITION BY card_id ORDER BY t RANGE BETWEEN 300000000 PRECEDING AND CURRENT ROW) AS card_tx_5m,
+         CASE WHEN device_id IS NOT NULL THEN min(ts) OVER (PARTITION BY device_id) END AS device_first_seen,
+         count(DISTINCT merchant_country) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 604799999999 PRECEDING AND CURRENT ROW) AS user_countries_7d,
+         count(*) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING) AS user_prior_30d,
+         avg(amount) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING) AS user_mean_amount_30d,
+         stddev_pop(amount) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING) AS sd,
+         min(t) OVER (PARTITION BY user_id, merchant_id) AS first_here
+  FROM a
+)
+SELECT tenant_id, event_id, received_at, card_tx_5m, device_first_seen, user_countries_7d, user_prior_30d, user_mean_amount_30d,
+       CASE WHEN user_prior_30d >= 2 AND sd > 0 THEN (amount - user_mean_amount_30d) / sd END AS amount_zscore,
+       coalesce(first_here < t, false) AS merchant_seen_before
+FROM h
+"""
