@@ -195,3 +195,16 @@ SELECT 'sca_challenges', count(*), max(created_at) FROM decision_log WHERE score
 UNION ALL
 SELECT 'audit_entries', count(*), max(ts) FROM audit_log
 """
+
+
+def _privacy_log_sql() -> str:
+    from .decisions import ISSUE_CHALLENGES_SQL
+
+    return "WITH c AS (" + ISSUE_CHALLENGES_SQL + """)
+SELECT 'SCA_TRIGGERED' AS event, decision_id AS ref_id, created_at AS ts,
+       CAST(json_object('challenge_type', challenge_type, 'risk_score', risk_score, 'event_id', event_id) AS VARCHAR) AS details
+FROM c
+"""
+
+
+PRIVACY_LOG_SQL = _privacy_log_sql()
