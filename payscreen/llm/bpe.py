@@ -28,8 +28,8 @@ from .text import small_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Sizes at which a task forgets what it has kept and starts anew.
-MAX_WORDS = 400_000
-MAX_STATES = 100_000
+MAX_WORDS = 200_000
+MAX_STATES = 220_000
 MAX_PAIRS = 300_000
 NONE = 1 << 40
 BYTES = [bytes([byte]) for byte in range(256)]
