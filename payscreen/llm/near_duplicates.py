@@ -97,21 +97,28 @@ def _describe(frequent, width: int, percent: int) -> Callable:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts = batch.column(1).to_pylist()
-        docs = np.repeat(batch.column(0).to_numpy(), [len(s) // 8 for s in starts])
-        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(starts), np.int64)), pa.array(docs)], names=["key", "doc_id"])
+        starts = batch.column(2).to_pylist()
+        many = [len(s) // 8 for s in starts]
+        columns = [np.frombuffer(b"".join(starts), np.int64), *(np.repeat(batch.column(k).to_numpy(), many) for k in (1, 0))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "doc_id"])
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that meet under a key, named by a hash of who meets: documents that meet
-    under many keys need to be compared once."""
-    for table in whole_groups(batches):
-        key, doc = table.column(0).to_numpy(), table.column(1).to_numpy()
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        n = np.diff(np.append(first, len(key)))
-        tile = np.repeat(np.add.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), first), n)
-        several = np.repeat(n > 1, n)
-        yield pa.RecordBatch.from_arrays([pa.array(tile[several].view(np.int64)), pa.array(doc[several])], names=["tile", "doc_id"])
+def _tiles(percent: int) -> Callable:
+    """Documents of fitting sizes that meet under a key. Rows come by key and size, so a gap
+    too wide for any link ends a tile. A tile is named by a hash of who meets: documents
+    that meet under many keys need to be compared once."""
+
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            key, size, doc = (table.column(k).to_numpy() for k in range(3))
+            new = (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])
+            first = np.flatnonzero(np.concatenate([[True], new]))
+            n = np.diff(np.append(first, len(key)))
+            tile = np.repeat(np.add.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), first), n)
+            several = np.repeat(n > 1, n)
+            yield pa.RecordBatch.from_arrays([pa.array(tile[several].view(np.int64)), pa.array(doc[several])], names=["tile", "doc_id"])
+
+    return tiles
 
 
 def _spread(docs: np.ndarray, n: np.ndarray, percent: int, reaches: Callable) -> np.ndarray:
@@ -224,8 +231,8 @@ def near_duplicate_classes(documents: DataFrame, width: int = WORDS, percent: in
     full = described.where("n > 0")
     equal = full.groupBy("n", "digest").agg(F.min("doc_id").alias("doc_id"))
     first = full.join(equal.select("doc_id"), "doc_id", "left_semi")
-    keys = first.select("doc_id", "start").mapInArrow(_keys, "key long, doc_id long")
-    met = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_tiles, "tile long, doc_id long").distinct()
+    keys = first.select("doc_id", "n", "start").mapInArrow(_keys, "key long, n long, doc_id long")
+    met = keys.repartition("key").sortWithinPartitions("key", "n").mapInArrow(_tiles(percent), "tile long, doc_id long").distinct()
     tiles = met.join(full.select("doc_id", "n", "bitmap"), "doc_id").select("tile", "doc_id", "n", "bitmap")
     edges = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_candidates(percent), "a long, b long")
     groups = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))

@@ -131,19 +131,25 @@ def _repeats(length: int, seed: int) -> Callable:
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             key, docs, at = (table.column(k).to_numpy() for k in range(3))
-            around = table.column(3).combine_chunks()
-            around = around.chunk(0) if isinstance(around, pa.ChunkedArray) else around
-            offsets = np.frombuffer(around.buffers()[1], np.int32)[around.offset : around.offset + len(around) + 1].astype(np.int64)
-            data = np.frombuffer(around.buffers()[2], np.uint8)
-            size = np.diff(offsets)
             left = np.maximum(0, before - at)
-            rows = np.full((len(key), before + length), OUTSIDE, np.uint16)
-            row = np.repeat(np.arange(len(key)), size)
-            rows[row, np.arange(offsets[0], offsets[-1]) - np.repeat(offsets[:-1] - left, size)] = data[offsets[0] : offsets[-1]]
             group = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-            found = repeated_starts(group, rows, length)
+            # Equal contexts of one anchor repeat each other everywhere; one of them stands for all.
+            around = pa.chunked_array(table.column(3).chunks, pa.binary()).combine_chunks().dictionary_encode()
+            around = around.chunk(0) if isinstance(around, pa.ChunkedArray) else around
+            code = around.indices.to_numpy().astype(np.int64)
+            one = (group * (int(code.max()) + 1) + code) * (before + 1) + left
+            _, chosen, which, count = np.unique(one, return_index=True, return_inverse=True, return_counts=True)
+            texts = [around.dictionary[int(k)].as_py() for k in code[chosen]]
+            size = np.array([len(t) for t in texts])
+            width = before + length
+            padded = b"".join([(b"\0" * int(n) + t).ljust(width, b"\0") for n, t in zip(left[chosen], texts)])
+            rows = np.frombuffer(padded, np.uint8).reshape(-1, width).astype(np.uint16)
+            column = np.arange(width)
+            begin, end = left[chosen, None], (left[chosen] + size)[:, None]
+            rows[(column < begin) | (column >= end)] = OUTSIDE
+            found = repeated_starts(group[chosen], rows, length) | (count > 1)[:, None]
             start = np.arange(found.shape[1])
-            found &= (start >= left[:, None]) & (start + length <= (left + size)[:, None])
+            found = (found & (start >= begin) & (start + length <= end))[which]
             # Runs of starts become one span each.
             edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             row, low = np.nonzero(edge == 1)
