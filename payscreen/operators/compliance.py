@@ -120,7 +120,7 @@ def _redact_one(text, old):
         obj = json.loads(text)
     except (ValueError, TypeError):
         return text, False
-    if not isinstance(obj, dict) or "ip_address" not in obj:
+    if not isinstance(obj, dict) or obj.get("ip_address", "ANONYMIZED") == "ANONYMIZED":
         return text, False
     obj["ip_address"] = "ANONYMIZED"
     return json.dumps(obj, ensure_ascii=False, separators=(",", ":")), True

@@ -216,7 +216,7 @@ def threshold_sweep(scored: DataFrame, fp_cost: float = 1.0, fn_cost: float = 10
     precision = F.when(tp + fp > 0, tp / (tp + fp)).otherwise(0.0)
     recall = F.when(F.col("P") > 0, tp / F.col("P"))
     fpr = F.when(F.col("N") > 0, fp / F.col("N"))
-    base = F.col("P") / (F.col("P") + F.col("N"))
+    base = F.nullif(F.try_divide(F.col("P"), F.col("P") + F.col("N")), F.lit(0.0))
     cost = fp * fp_cost + fn * fn_cost
     m = j.select(
         (F.col("k") / F.lit(float(steps))).alias("threshold"),

@@ -67,9 +67,9 @@ def _analyse(ctx: DataFrame, expression: str | None) -> str | None:
     try:
         dtype = ctx.select(F.expr(expression).alias("_c")).schema["_c"].dataType
     except PySparkException as e:
-        return f"{type(e).__name__}: {str(e).splitlines()[0][:300]}"
+        return f"{type(e).__name__}: {e}"
     except Exception as e:
-        return f"{type(e).__name__}: {str(e).splitlines()[0][:300]}"
+        return f"{type(e).__name__}: {e}"
     if not isinstance(dtype, T.BooleanType):
         return f"condition is {dtype.simpleString()}, not boolean"
     return None
@@ -90,13 +90,13 @@ def _hit_counts(ctx: DataFrame, rules: list[tuple[str, str]]) -> dict[str, int]:
         except Exception as e:
             text = str(e)
             if len(batch) == 1:
-                errors[batch[0][0]] = f"runtime error: {text.splitlines()[0][:300]}"
+                errors[batch[0][0]] = f"runtime error: {text}"
                 return
             # Spark's error context quotes the failing expression; when exactly one
             # rule's condition contains it, set that rule aside and rerun the rest.
             blamed = [r for r in batch if _quoted_in_error(r[1], text)]
             if len(blamed) == 1:
-                errors[blamed[0][0]] = f"runtime error: {text.splitlines()[0][:300]}"
+                errors[blamed[0][0]] = f"runtime error: {text}"
                 run([r for r in batch if r is not blamed[0]])
                 return
             mid = len(batch) // 2

@@ -7,6 +7,8 @@ one is an error, because a machine-local folder would not survive executor loss.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -34,23 +36,14 @@ _SHIPPED = "payscreen.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (vectorised helpers and keyed
-    state run there). Zips it once per session into the shared checkpoint folder and
-    adds it with ``addPyFile``; a cluster that installs the package anyway is unaffected."""
+    """Make this package importable by Python workers, once per session: zip it on the
+    driver and let Spark send it to the executors. The checkpoint folder plays no part, so
+    any kind of path may be set there."""
     if spark.conf.get(_SHIPPED, None) == "true":
         return
-    import os
-    import shutil
-
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        spark.conf.set(_SHIPPED, "true")
-        return
-    target = os.path.join(local_root, f"payscreen-pkg-{uuid.uuid4().hex}")
-    archive = shutil.make_archive(target, "zip", os.path.dirname(pkg), os.path.basename(pkg))
-    spark.sparkContext.addPyFile(archive)
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = os.path.join(tempfile.mkdtemp(prefix="payscreen-pkg-"), f"payscreen-{uuid.uuid4().hex}")
+    spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
     spark.conf.set(_SHIPPED, "true")
 
 

@@ -63,28 +63,16 @@ def run_dedupe(spark: SparkSession, requests: str, out: str, checkpoint: str, fi
 
 
 def run_velocity(spark: SparkSession, accepted: str, out: str, late_out: str, checkpoint: str, delay: str = "10 minutes", files_per_batch: int | None = None) -> None:
-    """Per-user velocity over the dedup job's output folder (read as a stream, so the
-    two keyed-state steps run as two chained queries); late rows are written apart
-    for a batch backfill."""
+    """Per-user velocity over the dedup job's output folder, read as a stream. Late rows
+    are written apart for a batch backfill; payments counted so far are kept beside the
+    checkpoint."""
     # The dedup sink writes several unordered files per batch; by default take all
-    # available files as one batch so the watermark does not overtake their rows.
+    # available files as one batch so the horizon does not overtake their rows.
     reader = spark.readStream.schema(stateful.DEDUPE_OUT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = reader.parquet(accepted)
-    vel = stateful.stream_velocity(source, delay)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            cols = [c for c in batch.columns if c != "late"]
-            batch.filter("not late").select(*cols).write.mode("overwrite").parquet(f"{out}/_epoch={epoch}")
-            batch.filter("late").select(*cols).write.mode("overwrite").parquet(f"{late_out}/_epoch={epoch}")
-        finally:
-            batch.unpersist()
-
-    q = vel.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
-    _run(q)
+    write = sinks.velocity_writer(out, late_out, f"{checkpoint}-history", delay)
+    _run(reader.parquet(accepted).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
 
 
 def run_metrics(spark: SparkSession, decisions: str, out: str, checkpoint: str, delay: str = "10 minutes", files_per_batch: int = 1) -> None:

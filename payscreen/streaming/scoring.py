@@ -120,7 +120,7 @@ def scoring_writer(
                 screened.join(scores, ROW_KEY, "left").join(ctx.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY)
             )
             decision_rows = decided.select(
-                F.concat(F.lit("dec_"), F.substring(F.sha2(F.concat_ws("|", "tenant_id", "event_id", F.col("received_at").cast("string")), 256), 1, 16)).alias("decision_id"),
+                F.concat(F.lit("dec_"), F.sha2(F.concat_ws("|", "tenant_id", "event_id", F.col("received_at").cast("string")), 256)).alias("decision_id"),
                 "event_id",
                 "tenant_id",
                 "decision",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cases as case_ops
-from ..operators import ingest
+from ..operators import features, ingest
 from ..plans.storage import read_if_exists
 
 MESSAGE_SCHEMA = (
@@ -52,6 +52,38 @@ def events_writer(events_path: str, quarantine_path: str):
     return write
 
 
+def velocity_writer(out: str, late_out: str, history: str, delay: str):
+    """foreachBatch function: velocity of accepted payments, each exactly once.
+
+    The horizon is the latest payment time stored so far, less ``delay``. A payment behind
+    it goes to ``late_out`` for a batch backfill. The others are stored in ``history``;
+    those that the new horizon has passed are counted over the stored last day and written
+    to ``out``. Counting is a batch window over slices of time, so a busy user is not one
+    group, and no row depends on Spark's own treatment of late data."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        earlier = read_if_exists(spark, history)
+        before = earlier and earlier.where(F.col("_epoch") < epoch).agg(F.max("ts") - F.expr(f"interval {delay}")).head()[0]
+        late = F.col("ts") < F.lit(before) if before else F.lit(False)
+        _write_epoch(batch.where(late), late_out, epoch)
+        _write_epoch(batch.where(~late), history, epoch)
+        stored = spark.read.parquet(history).where(F.col("_epoch") <= epoch)
+        horizon = stored.agg(F.max("ts") - F.expr(f"interval {delay}")).head()[0]
+        if horizon is None:
+            return
+        ready = F.col("ts") < F.lit(horizon)
+        if before:
+            stored = stored.where(F.col("ts") > F.lit(before) - F.expr("interval 1 day"))
+            due = ready & (F.col("ts") >= F.lit(before))
+        else:
+            due = ready
+        counted = features.with_velocity(stored.where(ready).select(batch.columns))
+        _write_epoch(counted.where(due), out, epoch)
+
+    return write
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Decision messages from a ``value`` text column; malformed ones are dropped."""
     parsed = raw.select(F.from_json(F.col("value"), MESSAGE_SCHEMA).alias("m")).select("m.*")

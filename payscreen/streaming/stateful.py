@@ -1,6 +1,6 @@
-"""Keyed streaming state: retry dedup with an anchored time-to-live, and velocity.
+"""Streaming state: retry dedup with an anchored time-to-live, and windowed KPIs.
 
-Both run as ``applyInPandasWithState`` over small per-key groups: state is kept in
+Dedup runs as ``applyInPandasWithState`` over small per-key groups: state is kept in
 Spark's state store (checkpointed, restored after a restart or executor loss) and
 is dropped by event-time timeouts once the watermark passes its horizon.
 """
@@ -66,116 +66,6 @@ def stream_dedupe(valid: DataFrame, ttl_hours: float = 24, delay: str = "10 minu
     )
 
 
-VELOCITY_OUT = (
-    "tenant_id string, event_id string, received_at timestamp, user_id string, ts timestamp, amount double, "
-    "tx_count_1h bigint, tx_count_24h bigint, amount_sum_24h double, late boolean"
-)
-VELOCITY_STATE = (
-    "hist_ts array<bigint>, hist_amt array<double>, "
-    "p_tenant array<string>, p_event array<string>, p_rx array<bigint>, p_ts array<bigint>, p_amt array<double>"
-)
-
-
-def stream_velocity(accepted: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Velocity per user on a stream of accepted payments.
-
-    Rows are buffered per user and emitted in time order once the watermark on ts
-    has passed them, so every row at an equal time is known before it is counted.
-    Rows behind the watermark when they arrive are emitted with ``late = true`` for
-    a batch backfill and are not counted. History older than 24 h behind the
-    watermark is pruned, and a user idle past that horizon loses its state.
-    """
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs() * 1000
-        if state.exists:
-            s = state.get
-            hist_ts, hist_amt = list(s[0] or []), list(s[1] or [])
-            pend = pd.DataFrame({"tenant_id": s[2] or [], "event_id": s[3] or [], "rx": s[4] or [], "t": s[5] or [], "amount": s[6] or []})
-        else:
-            hist_ts, hist_amt = [], []
-            pend = pd.DataFrame({"tenant_id": [], "event_id": [], "rx": [], "t": [], "amount": []})
-        late_out = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                new = pd.DataFrame(
-                    {"tenant_id": pdf["tenant_id"], "event_id": pdf["event_id"], "rx": _us(pdf["received_at"]), "t": _us(pdf["ts"]), "amount": pdf["amount"].astype(float)}
-                )
-                is_late = new["t"] < wm
-                if is_late.any():
-                    late_out.append(new[is_late])
-                pend = pd.concat([pend, new[~is_late]], ignore_index=True)
-        user = key[0]
-        out = []
-        if late_out:
-            lo = pd.concat(late_out, ignore_index=True)
-            out.append(_velocity_frame(lo, user, None, None, None, True))
-        ready = pend[pend["t"] < wm].sort_values(["t", "rx", "event_id"], kind="stable") if len(pend) else pend
-        if len(ready):
-            all_ts = np.concatenate([np.asarray(hist_ts, dtype="int64"), ready["t"].to_numpy(dtype="int64")])
-            all_amt = np.concatenate([np.asarray(hist_amt, dtype="float64"), ready["amount"].to_numpy(dtype="float64")])
-            o = np.argsort(all_ts, kind="stable")
-            all_ts, all_amt = all_ts[o], all_amt[o]
-            csum = np.concatenate([[0.0], np.cumsum(all_amt)])
-            t = ready["t"].to_numpy(dtype="int64")
-            hi = np.searchsorted(all_ts, t, side="right")
-            lo1 = np.searchsorted(all_ts, t - HOUR, side="right")
-            lo24 = np.searchsorted(all_ts, t - DAY, side="right")
-            out.append(_velocity_frame(ready, user, hi - lo1, hi - lo24, csum[hi] - csum[lo24], False))
-            pend = pend[pend["t"] >= wm]
-            hist_ts, hist_amt = list(all_ts), list(all_amt)
-        horizon = wm - DAY
-        keep = [i for i, v in enumerate(hist_ts) if v > horizon]
-        hist_ts = [int(hist_ts[i]) for i in keep]
-        hist_amt = [float(hist_amt[i]) for i in keep]
-        if not hist_ts and not len(pend):
-            if state.exists:
-                state.remove()
-        else:
-            state.update(
-                (
-                    hist_ts,
-                    hist_amt,
-                    [str(x) for x in pend["tenant_id"]],
-                    [str(x) for x in pend["event_id"]],
-                    [int(x) for x in pend["rx"]],
-                    [int(x) for x in pend["t"]],
-                    [float(x) for x in pend["amount"]],
-                )
-            )
-            nxt = int(pend["t"].min()) if len(pend) else max(hist_ts) + DAY
-            state.setTimeoutTimestamp(max(nxt // 1000 + 1, wm // 1000 + 1))
-        for o_ in out:
-            yield o_
-
-    return (
-        accepted.select("tenant_id", "event_id", "received_at", "user_id", "ts", "amount")
-        .withWatermark("ts", delay)
-        .groupBy("user_id")
-        .applyInPandasWithState(step, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
-
-def _velocity_frame(rows: pd.DataFrame, user, c1, c24, s24, late: bool) -> pd.DataFrame:
-    n = len(rows)
-    return pd.DataFrame(
-        {
-            "tenant_id": rows["tenant_id"].to_numpy(),
-            "event_id": rows["event_id"].to_numpy(),
-            "received_at": _ts(rows["rx"].to_numpy(dtype="int64")).to_numpy(),
-            "user_id": [user] * n,
-            "ts": _ts(rows["t"].to_numpy(dtype="int64")).to_numpy(),
-            "amount": rows["amount"].to_numpy(dtype="float64"),
-            "tx_count_1h": pd.array(c1 if c1 is not None else [None] * n, dtype="Int64"),
-            "tx_count_24h": pd.array(c24 if c24 is not None else [None] * n, dtype="Int64"),
-            "amount_sum_24h": np.asarray(s24, dtype="float64") if s24 is not None else np.full(n, np.nan),
-            "late": [late] * n,
-        }
-    )
-
-
 def window_metrics(dec: DataFrame, window: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
     """Tumbling-window KPIs of the decision stream, emitted once per window when the
     watermark closes it."""
