@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from .labels import labelled_sample
 from .text import SLICE_BYTES, text_slices, word_hashes, word_starts
 
-PER_CLASS = 1000
-WINDOW, STRIDE = 32, 24
+PER_CLASS = 1500
+WINDOW, STRIDE = 32, 16
 INPUT = HIDDEN = 8
 BUCKETS = 1 << 15
-ROUNDS, BATCH, RATE = 4, 128, 0.01
+ROUNDS, BATCH, RATE = 6, 128, 0.01
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
