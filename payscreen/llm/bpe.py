@@ -30,7 +30,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Sizes at which a task forgets what it has kept and starts anew.
 MAX_WORDS = 200_000
 MAX_STATES = 220_000
-MAX_PAIRS = 300_000
 NONE = 1 << 40
 BYTES = [bytes([byte]) for byte in range(256)]
 DECODE_TOKENS = 1 << 16
@@ -89,7 +88,8 @@ class Transducer:
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         #: Bytes that a longer token begins with.
         self.starts = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.ends: dict[bytes, list[tuple[bytes, int]] | None] = {}
+        self.begins: dict[bytes, list[tuple[bytes, int]] | None] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -118,16 +118,54 @@ class Transducer:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def growth(self, token: bytes, side: int) -> list[tuple[bytes, int]] | None:
+        """The parts that stand at one edge of a token (0: its start, -1: its end) while it
+        is joined, each with the rank of the join that ends it. None if the joins do not
+        come in order of rank, or end in more than this token."""
+        parts, edge, before = [BYTES[byte] for byte in token], [], -1
+        rank = self.ranks.get
+        while len(parts) > 1:
+            ranks = [rank(a + b, NONE) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == NONE or lowest < before:
+                return None
+            i, before = ranks.index(lowest), lowest
+            if i == (0 if side == 0 else len(ranks) - 1):
+                edge.append((parts[side], lowest))
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return [*edge, (token, NONE)]
+
     def apart(self, left: bytes, right: bytes) -> bool:
-        """Whether the two tokens stay as they are when they are neighbours."""
+        """Whether the two tokens stay as they are when they are neighbours.
+
+        Both grow by joins of ascending rank; they fail to stay apart if the parts that meet
+        at some moment join before either of them grows on."""
         if not left:
             return True
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
-        return known
+        if left not in self.ends:
+            self.ends[left] = self.growth(left, -1)
+        if right not in self.begins:
+            self.begins[right] = self.growth(right, 0)
+        ends, begins = self.ends[left], self.begins[right]
+        if ends is None or begins is None:
+            return self.merged(left + right) == [left, right]
+        i = j = 0
+        rank = self.ranks.get
+        while True:
+            a, until_a = ends[i]
+            b, until_b = begins[j]
+            joined = rank(a + b)
+            if joined is not None:
+                if joined == until_a or joined == until_b:
+                    return self.merged(left + right) == [left, right]
+                if joined < until_a and joined < until_b:
+                    return False
+            if until_a <= until_b:
+                if until_a == NONE:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def encode(self, piece: bytes) -> bytes:
         """Ids of one match of the split pattern."""
