@@ -39,33 +39,50 @@ class PieceCounter(dict):
     def __init__(self, vocabulary: list[tuple[str, float]]):
         super().__init__()
         self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
+        self.single = {piece for piece, _ in vocabulary if len(piece) == 1}
         self.matches = ahocorasick.Automaton()
         for piece, score in vocabulary:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
 
     def __missing__(self, word: str) -> int:
-        by_end: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
-        for last, (length, score) in self.matches.iter(word):
-            by_end[last + 1].append((length, score))
-        scores, counts = [0.0], [0]
-        for end in range(1, len(word) + 1):
-            best, pieces, alone = None, 0, False
-            for length, score in sorted(by_end[end], reverse=True):
-                total = scores[end - length] + score
-                alone |= length == 1
-                if best is None or total > best:
-                    best, pieces = total, counts[end - length] + 1
-            if not alone:
-                total = scores[end - 1] + self.unknown
-                if best is None or total > best:
-                    best, pieces = total, counts[end - 1] + len(word[end - 1].encode())
-            scores.append(best)
-            counts.append(pieces)
+        split = self.known_only if self.single.issuperset(word) else self.with_unknown
+        count = split(word)
         if len(word) < 40:
             if len(self) >= MAX_WORDS:
                 self.clear()
-            self[word] = counts[-1]
+            self[word] = count
+        return count
+
+    def known_only(self, word: str) -> int:
+        """Every character is a piece, so every place is reached. Matches come by their end,
+        the longest first."""
+        scores, counts, reached = [0.0], [0], -1
+        for last, (length, score) in self.matches.iter(word):
+            before = last + 1 - length
+            total = scores[before] + score
+            if last > reached:
+                scores.append(total)
+                counts.append(counts[before] + 1)
+                reached = last
+            elif total > scores[-1]:
+                scores[-1], counts[-1] = total, counts[before] + 1
+        return counts[-1]
+
+    def with_unknown(self, word: str) -> int:
+        """As above, where some characters can only stand as bytes."""
+        by_end: list[list[tuple[int, float]]] = [[] for _ in word]
+        for last, match in self.matches.iter(word):
+            by_end[last].append(match)
+        scores, counts = [0.0], [0]
+        for end, matches in enumerate(by_end, 1):
+            options = [(scores[end - length] + score, counts[end - length] + 1) for length, score in matches]
+            letter = word[end - 1]
+            if letter not in self.single:
+                options.append((scores[-1] + self.unknown, counts[-1] + len(letter.encode())))
+            score, count = max(options, key=lambda option: option[0])
+            scores.append(score)
+            counts.append(count)
         return counts[-1]
 
     def count(self, text: str) -> int:
