@@ -258,14 +258,11 @@ def _sorted_struct(df: DataFrame, name: str) -> Column:
 PAYLOAD_FIELDS = ["amount", "card", "context", "currency", "event_type", "has_initial_2fa", "merchant", "metadata"]
 
 
-def fingerprint_events(raw: DataFrame) -> DataFrame:
-    """SHA-256 over event id, tenant, ISO-8601 UTC time and the key-sorted JSON payload,
-    concatenated without separators. Stored next to the event, a recomputed value that
-    differs reveals an altered row. Expects a UTC session for the time text.
-    """
+def _fingerprint(events: DataFrame) -> tuple[Column, Column]:
+    """The key-sorted JSON payload of an event and the hash over the whole event."""
     fields = sorted(PAYLOAD_FIELDS)
     payload = F.to_json(
-        F.struct(*[(_sorted_struct(raw, f) if f in ("card", "context", "merchant") else F.col(f)).alias(f) for f in fields]),
+        F.struct(*[(_sorted_struct(events, f) if f in ("card", "context", "merchant") else F.col(f)).alias(f) for f in fields]),
         {"ignoreNullFields": "false"},
     )
     iso = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -273,14 +270,28 @@ def fingerprint_events(raw: DataFrame) -> DataFrame:
         F.concat(F.coalesce("event_id", F.lit("")), F.coalesce("tenant_id", F.lit("default")), F.coalesce(iso, F.lit("")), payload),
         256,
     )
+    return payload, digest
+
+
+def fingerprint_events(raw: DataFrame) -> DataFrame:
+    """SHA-256 over event id, tenant, ISO-8601 UTC time and the key-sorted JSON payload,
+    concatenated without separators. Expects a UTC session for the time text.
+    """
+    payload, digest = _fingerprint(raw)
     return raw.select("event_id", "tenant_id", "received_at", "ts", payload.alias("payload_json"), digest.alias("hash"))
 
 
+def with_event_hash(raw: DataFrame) -> DataFrame:
+    """The events with their fingerprint in ``hash``, to be stored together."""
+    return raw.withColumn("hash", _fingerprint(raw)[1])
+
+
 def altered_events(stored: DataFrame) -> DataFrame:
-    """Stored fingerprint rows whose hash no longer matches their content."""
-    iso = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    again = F.sha2(F.concat(F.coalesce("event_id", F.lit("")), F.coalesce("tenant_id", F.lit("default")), F.coalesce(iso, F.lit("")), "payload_json"), 256)
-    return stored.filter(~F.col("hash").eqNullSafe(again))
+    """Stored events whose columns no longer give the hash stored with them. A missing
+    hash counts as altered."""
+    payload, digest = _fingerprint(stored)
+    altered = stored.filter(~F.col("hash").eqNullSafe(digest))
+    return altered.select("event_id", "tenant_id", "received_at", "ts", payload.alias("payload_json"), "hash")
 
 
 EVENT_COLUMNS = [

@@ -367,10 +367,12 @@ def upsert_rules_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_snapshot(spark, rules.upsert_rules(t.fraud_rules, t.rule_changes), new_work_dir(spark, "rules"))
 
 
-def issue_challenges_logged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenges appended to a challenge log (idempotent on decision_id)."""
+def issue_challenges_logged(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Challenges appended to the challenge log at ``target`` (by default a new one);
+    decisions challenged there before are left out."""
     p = Pipeline(spark, data_dir)
-    return storage.append_new(spark, dec_ops.issue_challenges(p.tables.decision_log, p.first_payments), new_work_dir(spark, "challenges"))
+    rows = dec_ops.issue_challenges(p.tables.decision_log, p.first_payments)
+    return storage.append_new(spark, rows, target or new_work_dir(spark, "challenges"), key=["decision_id"])
 
 
 def resolve_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -646,10 +648,12 @@ def label_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def open_cases_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases appended to a case table; rerunning appends none."""
+def open_cases_stored(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """New cases appended to the case table at ``target`` (by default a new one);
+    rerunning on the same table appends none."""
     t = Pipeline(spark, data_dir).tables
-    return storage.append_new(spark, case_ops.open_cases(t.decision_log, t.cases), new_work_dir(spark, "new-cases"))
+    rows = case_ops.open_cases(t.decision_log, t.cases)
+    return storage.append_new(spark, rows, target or new_work_dir(spark, "new-cases"), key=["event_id"])
 
 
 def decision_messages_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -701,10 +705,11 @@ def redact_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persisted(spark, compliance.redact_audit(p.tables.audit_log, p.as_of, PRIVACY_RETENTION_DAYS), "audit-redacted")
 
 
-def privacy_log_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+def privacy_log_stored(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Privacy events appended to the log at ``target`` (by default a new one), each once."""
     p = Pipeline(spark, data_dir)
     rows = compliance.privacy_log(dec_ops.issue_challenges(p.tables.decision_log, p.first_payments))
-    return storage.append_new(spark, rows, new_work_dir(spark, "privacy-log"))
+    return storage.append_new(spark, rows, target or new_work_dir(spark, "privacy-log"), key=["event", "ref_id"])
 
 
 def retention_split_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -730,11 +735,11 @@ def retention_split_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def altered_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored event fingerprints that no longer match their content. Fingerprints are
-    taken from the requests and compared with a recomputation, so on untouched
-    data the result is empty; run it over a stored fingerprint table to audit it."""
+    """Tamper check of stored events: the requests are stored with their hashes, and the
+    stored rows whose columns no longer give their hash are returned. Run the operator
+    over an existing table of that form to audit it."""
     p = Pipeline(spark, data_dir)
-    return ingest.altered_events(ingest.fingerprint_events(p.tables.payment_requests))
+    return ingest.altered_events(_persisted(spark, ingest.with_event_hash(p.tables.payment_requests), "hashed-events"))
 
 
 def rejected_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from .workspace import checkpoint_root
 
 
+#: How Spark reports a missing folder, and one without any data file.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None while nothing is stored there. A table that is there
+    but cannot be read is an error, since its keys would be stored twice."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_new(spark: SparkSession, rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
-    """Append already key-filtered ``rows`` to ``target`` and return them."""
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_STORED:
+            return None
+        raise
+
+
+def append_new(spark: SparkSession, rows: DataFrame, target: str, partition_by: str | None = None, key: list[str] | None = None) -> DataFrame:
+    """Append ``rows`` to ``target`` and return them. With ``key``, rows whose key the
+    target holds already are left out; without it, the caller has filtered them."""
+    stored = read_if_exists(spark, target) if key else None
+    if stored is not None:
+        rows = rows.join(stored.select(*key), key, "left_anti").select(rows.columns)
     checkpoint_root(spark)
     batch = rows.checkpoint(eager=True)
     writer = batch.write.mode("append")
