@@ -74,6 +74,14 @@ def test_bpe_round_trip_equals_library(spark, documents):
         assert "".join([*(decoder.feed(ids[k : k + 1]) for k in range(len(ids))), decoder.feed(ids[:0], True)]) == text
 
 
+def test_neighbours_stay_apart_as_plain_merging_says(spark):
+    machine, r = bpe.Transducer(bpe.read_ranks(spark, RANKS)), random.Random(3)
+    tokens = sorted(machine.ranks)
+    short = [token for token in tokens if len(token) < 4]
+    pairs = [(r.choice(some), r.choice(some)) for some in (tokens, short) for _ in range(5000)]
+    assert all(machine.apart(a, b) == (machine.merged(a + b) == [a, b]) for a, b in pairs)
+
+
 def test_packing_is_gapless_and_tight(spark, documents):
     rows = packing.pack_documents(documents, RANKS).toPandas().sort_values(["sequence_id", "offset"])
     for _, s in rows.groupby("sequence_id"):
