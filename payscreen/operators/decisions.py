@@ -239,13 +239,18 @@ def issue_challenges(decisions: DataFrame, first_payments: DataFrame, threshold:
 
 def resolve_challenges(challenges: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Current state: only PENDING challenges move, to COMPLETED or FAILED; the first
-    outcome (by time, then by status text) wins and later ones are ignored."""
+    outcome (by time, then by status text) wins and later ones are ignored. An outcome
+    dated before its challenge finds nothing to move."""
+    key = ["decision_id", "created_at"]
     first = (
         outcomes.filter(F.col("outcome").isin("COMPLETED", "FAILED"))
-        .groupBy("decision_id")
+        .select("decision_id", "outcome", "ts")
+        .join(challenges.select(*key).distinct(), "decision_id")
+        .filter(F.col("ts") >= F.col("created_at"))
+        .groupBy(*key)
         .agg(F.min(F.struct("ts", "outcome")).alias("_o"))
     )
-    j = challenges.join(first, "decision_id", "left")
+    j = challenges.join(first, key, "left")
     moves = (F.col("status") == "PENDING") & F.col("_o").isNotNull()
     return j.select(
         *[c for c in challenges.columns if c != "status"],
@@ -282,7 +287,10 @@ GROUP BY challenge_type
 """
 
 RESOLVE_CHALLENGES_SQL = "WITH c AS (" + ISSUE_CHALLENGES_SQL + """)
-SELECT decision_id, event_id, user_id, risk_score, challenge_type, created_at, status, CAST(NULL AS TIMESTAMPTZ) AS completed_at FROM c
+, o AS (SELECT c.decision_id, a.outcome, a.ts, row_number() OVER (PARTITION BY c.decision_id ORDER BY a.ts, a.outcome) AS n
+      FROM c JOIN challenge_outcomes a ON a.decision_id = c.decision_id AND a.ts >= c.created_at WHERE a.outcome IN ('COMPLETED', 'FAILED'))
+SELECT c.decision_id, event_id, user_id, risk_score, challenge_type, created_at, coalesce(o.outcome, status) AS status, o.ts AS completed_at
+FROM c LEFT JOIN o ON o.decision_id = c.decision_id AND o.n = 1
 """
 
 BLEND_SCORES_SQL = """

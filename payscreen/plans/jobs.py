@@ -376,12 +376,10 @@ def issue_challenges_logged(spark: SparkSession, data_dir: str, target: str | No
 
 
 def resolve_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenge state after outcomes. The data set has no outcome log, so every
-    challenge stays PENDING; pass outcomes to the operator to move them."""
+    """Challenge state after the logged outcomes."""
     p = Pipeline(spark, data_dir)
     challenges = dec_ops.issue_challenges(p.tables.decision_log, p.first_payments)
-    no_outcomes = spark.createDataFrame([], "decision_id string, outcome string, ts timestamp")
-    return dec_ops.resolve_challenges(challenges, no_outcomes)
+    return dec_ops.resolve_challenges(challenges, p.tables.challenge_outcomes)
 
 
 # --- cases --------------------------------------------------------------------
@@ -561,6 +559,10 @@ def ieee_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.ieee_features(_training(spark, data_dir))
 
 
+def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.card_history_features(Pipeline(spark, data_dir).tables.card_history)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.stratified_split(_training(spark, data_dir)).select("TransactionID", "isFraud", "split")
 

@@ -169,6 +169,26 @@ FRAUD_RULES = _schema(("id", _S), *_RULE_BODY, ("created_at", _TS), ("updated_at
 
 RULE_CHANGES = _schema(("change_id", _L), ("id", _S), *_RULE_BODY, ("changed_at", _TS))
 
+CHALLENGE_OUTCOMES = _schema(
+    ("outcome_id", _L),
+    ("decision_id", _S),
+    ("outcome", _S),
+    ("ts", _TS),
+)
+
+# Card-history training layout (simulated transactions); the stored table also has trans_id.
+CARD_HISTORY = _schema(
+    ("trans_date_trans_time", _TS),
+    ("category", _S),
+    ("amt", _D),
+    ("lat", _D),
+    ("long", _D),
+    ("merch_lat", _D),
+    ("merch_long", _D),
+    ("city_pop", _I),
+    ("is_fraud", _I),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "payment_requests": PAYMENT_REQUESTS,
     "decision_log": DECISION_LOG,
@@ -182,6 +202,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ip_locations": IP_LOCATIONS,
     "fraud_rules": FRAUD_RULES,
     "rule_changes": RULE_CHANGES,
+    "challenge_outcomes": CHALLENGE_OUTCOMES,
+    "card_history": T.StructType([T.StructField("trans_id", _L), *CARD_HISTORY.fields]),
 }
 
 
@@ -207,20 +229,6 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-# Card-history training layout (simulated transactions), when supplied as a file.
-CARD_HISTORY = _schema(
-    ("trans_date_trans_time", _TS),
-    ("category", _S),
-    ("amt", _D),
-    ("lat", _D),
-    ("long", _D),
-    ("merch_lat", _D),
-    ("merch_long", _D),
-    ("city_pop", _I),
-    ("is_fraud", _I),
-)
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export (header row) with a declared schema: no inference pass, and
     malformed values become null instead of changing column types."""

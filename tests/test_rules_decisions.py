@@ -119,6 +119,18 @@ def test_challenge_types(spark):
     assert out == {"d1": "NONE", "d2": "OTP_SMS", "d3": "BIOMETRIC", "d4": "PUSH_NOTIFICATION", "d5": "HARDWARE_TOKEN"}
 
 
+def test_first_outcome_after_the_challenge_moves_it(spark, sf01):
+    # Made-up challenges and answers for the test.
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    challenges = spark.createDataFrame([(d, "PENDING", T0) for d in "abcd"], "decision_id string, status string, created_at timestamp")
+    answers = [("a", "FAILED", at(2)), ("a", "COMPLETED", at(1)), ("b", "COMPLETED", at(-1)), ("b", "FAILED", at(3)), ("c", "FAILED", at(-1)), ("x", "FAILED", at(1))]
+    outcomes = spark.createDataFrame(answers, "decision_id string, outcome string, ts timestamp")
+    got = {r.decision_id: r.status for r in decisions.resolve_challenges(challenges, outcomes).collect()}
+    assert got == {"a": "COMPLETED", "b": "FAILED", "c": "PENDING", "d": "PENDING"}
+    stored = {r.status for r in jobs.resolve_challenges(spark, sf01).select("status").distinct().collect()}
+    assert stored == {"PENDING", "COMPLETED", "FAILED"}
+
+
 def test_screening_end_to_end(spark, sf01):
     s = jobs.screen_payments(spark, sf01)
     assert s.filter("allow_listed AND (should_deny OR size(rule_hits) > 0)").count() == 0
