@@ -13,6 +13,10 @@ form one class.
 4. In a candidate group the sorted sets are intersected exactly. A document already in the
    class is not compared again, so a group of copies costs one pass, not all its pairs.
 
+Large tiles and groups are compared in blocks, so no task holds more than two blocks. Every
+block also gets the smallest document, which joins near copies of one text across blocks.
+Only documents outside the largest class then still meet the other blocks.
+
 Texts are read whole. A null text, or one without words, links with nothing and is its own
 class; one with fewer words than a shingle is a single shingle. Only the id, a distinct
 whole number, and the text are read; other columns do no harm. Rows that share an id stand
@@ -38,6 +42,8 @@ PERCENT = 80
 #: and so has a size limit. The order steers the work only, never the result.
 FREQUENT_SHARE = 1 / 500
 MAX_FREQUENT = 200_000
+#: Documents that one task compares with each other, or with as many others.
+BLOCK = 512
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -116,7 +122,7 @@ def _tiles(percent: int) -> Callable:
             n = np.diff(np.append(first, len(key)))
             tile = np.repeat(np.add.reduceat(mix(doc.view(np.uint64) + np.uint64(1)), first), n)
             several = np.repeat(n > 1, n)
-            yield pa.RecordBatch.from_arrays([pa.array(tile[several].view(np.int64)), pa.array(doc[several])], names=["tile", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(tile[several].view(np.int64)), pa.array(doc[several])], names=["group", "doc_id"])
 
     return tiles
 
@@ -189,21 +195,21 @@ def _sets(width: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for s in shingle_sets(batch.column(2), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["group", "doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["tasks", "doc_id", "shingles"])
 
     return sets
 
 
-def _classes(percent: int) -> Callable:
-    """Exact classes inside each candidate group."""
+def _exact(percent: int) -> Callable:
+    """Connect the documents of each task whose sets are similar enough."""
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            group, docs = table.column(0).to_numpy(), table.column(1).to_numpy()
+            task, docs = table.column(0).to_numpy(), table.column(1).to_numpy()
             sets = [np.frombuffer(b, np.uint64) for b in table.column(2).to_pylist()]
-            first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+            first = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]]))
             labels = []
-            for low, high in zip(first, np.append(first[1:], len(group))):
+            for low, high in zip(first, np.append(first[1:], len(task))):
                 own = sets[low:high]
                 n = np.array([len(s) for s in own])
 
@@ -215,12 +221,48 @@ def _classes(percent: int) -> Callable:
                     return 100 * both >= percent * (n[i] + n[others] - both)
 
                 labels.append(_spread(docs[low:high], n, percent, reaches))
-            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate(labels))], names=["doc_id", "class_id"])
+            label = np.concatenate(labels)
+            joined = label != docs
+            yield pa.RecordBatch.from_arrays([pa.array(label[joined]), pa.array(docs[joined])], names=["a", "b"])
 
-    return classify
+    return connect
 
 
-def near_duplicate_classes(documents: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _links(members: DataFrame, compare: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+    """Links (a, b) that connect what similarity connects inside each group.
+
+    ``members`` has group and doc_id and is read several times. ``compare`` takes doc_id and
+    tasks, the numbers of the tasks that a document takes part in, and returns the links that
+    each task finds."""
+    spark = members.sparkSession
+    blocks = lambda n: F.ceil(n / block).cast("int")
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    place = lambda n: F.array(F.pmod(F.xxhash64("doc_id"), n).cast("int"))
+    counts = members.groupBy("group").agg(F.count("*").alias("many"), F.min("doc_id").alias("smallest"))
+    # At most one row for each ``block`` members, so the list is short.
+    large = counts.where(F.col("many") > block).select("group", blocks(F.col("many")).alias("n"), "smallest").checkpoint()
+    placed = members.join(F.broadcast(large), "group", "left")
+    own = F.when(F.col("n").isNull(), F.array(F.lit(0))).when(F.col("doc_id") == F.col("smallest"), every(F.col("n"))).otherwise(place(F.col("n")))
+    tasks = F.transform(own, lambda i: F.xxhash64("group", i))
+    target = new_work_dir(spark, "links")
+    compare(placed.select("doc_id", tasks.alias("tasks"))).write.parquet(target)
+    links = spark.read.parquet(target)
+    if not large.head(1):
+        return links
+    classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    inside = members.join(F.broadcast(large), "group").join(classes, "doc_id", "left")
+    inside = inside.select("group", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    sizes = inside.groupBy("group", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("group").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("many"))
+    main = main.select("group", F.col("main.component").alias("main"), blocks(F.col("many") - F.col("main.size")).alias("n_rest")).where("n_rest > 0")
+    open_ = inside.join(F.broadcast(main), "group")
+    pairs = lambda rest, others: F.flatten(F.transform(rest, lambda i: F.transform(others, lambda j: F.xxhash64("group", i, j))))
+    one = open_.where("component != main").select("doc_id", pairs(place(F.col("n_rest")), every(F.col("n"))).alias("tasks"))
+    other = open_.select("doc_id", pairs(every(F.col("n_rest")), place(F.col("n"))).alias("tasks"))
+    return links.unionByName(compare(one.unionByName(other)))
+
+
+def near_duplicate_classes(documents: DataFrame, width: int = WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -232,13 +274,25 @@ def near_duplicate_classes(documents: DataFrame, width: int = WORDS, percent: in
     equal = full.groupBy("n", "digest").agg(F.min("doc_id").alias("doc_id"))
     first = full.join(equal.select("doc_id"), "doc_id", "left_semi")
     keys = first.select("doc_id", "n", "start").mapInArrow(_keys, "key long, n long, doc_id long")
-    met = keys.repartition("key").sortWithinPartitions("key", "n").mapInArrow(_tiles(percent), "tile long, doc_id long").distinct()
-    tiles = met.join(full.select("doc_id", "n", "bitmap"), "doc_id").select("tile", "doc_id", "n", "bitmap")
-    edges = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_candidates(percent), "a long, b long")
-    groups = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    sets = documents.join(groups, "doc_id").select("group", "doc_id", "text").mapInArrow(_sets(width), "group long, doc_id long, shingles binary")
-    classes = sets.repartition("group").sortWithinPartitions("group").mapInArrow(_classes(percent), "doc_id long, class_id long")
-    classes = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    met = keys.repartition("key").sortWithinPartitions("key", "n").mapInArrow(_tiles(percent), "group long, doc_id long").distinct()
+    target = new_work_dir(spark, "tiles")
+    met.write.parquet(target)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("tasks", F.explode("tasks")).withColumnRenamed("tasks", "task")
+        return rows.repartition("task").sortWithinPartitions("task")
+
+    def by_bitmap(rows: DataFrame) -> DataFrame:
+        rows = rows.join(full.select("doc_id", "n", "bitmap"), "doc_id").select("tasks", "doc_id", "n", "bitmap")
+        return dealt(rows).mapInArrow(_candidates(percent), "a long, b long")
+
+    def by_set(rows: DataFrame) -> DataFrame:
+        rows = documents.join(rows, "doc_id").select("tasks", "doc_id", "text")
+        return dealt(rows.mapInArrow(_sets(width), "tasks array<long>, doc_id long, shingles binary")).mapInArrow(_exact(percent), "a long, b long")
+
+    groups = connected_components(_links(spark.read.parquet(target), by_bitmap, block))
+    groups = groups.select(F.col("component").alias("group"), F.col("node").alias("doc_id"))
+    classes = connected_components(_links(groups, by_set, block)).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
     standing = equal.join(classes, "doc_id", "left").select("n", "digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     return described.join(standing, ["n", "digest"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("component_id")

@@ -48,6 +48,24 @@ def test_near_duplicates_equal_brute_force(documents):
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_large_groups_are_compared_in_blocks(spark):
+    # Made up: a chain in which only neighbours are similar, and near copies of one text.
+    chain = [" ".join(f"w{k}" for k in range(4 * i, 4 * i + 100)) for i in range(40)]
+    copies = [" ".join(f"v{k}" for k in range(100)) + f" end{i}" for i in range(40)]
+    rows = [(i, text) for i, text in enumerate(chain + copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 3, 90, block=8).collect()}
+    assert got == {i: 0 if i < 40 else 40 for i in range(80)}
+    held = []
+
+    def compare(rows):
+        held.append(rows.select(F.explode("tasks").alias("task")).groupBy("task").count().agg(F.max("count")).head()[0])
+        return spark.createDataFrame([(0, 1)], "a long, b long")
+
+    near_duplicates._links(spark.range(400).select(F.lit(7).alias("group"), F.col("id").alias("doc_id")), compare, 40)
+    assert len(held) == 2 and max(held) <= 120
+
+
 def test_repeats_equal_brute_force(documents):
     data = {i: t.encode() for i, t in texts_of(documents).items()}
     places = {}
