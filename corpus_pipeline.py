@@ -34,16 +34,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, network).where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
 
 
+def _with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a column _row that no two rows share: the id, or, where ids are
+    missing or repeated, a number stored with the rows."""
+    count = docs.agg(F.count("*").alias("rows"), F.count_distinct(F.col("doc_id").cast("long")).alias("ids")).head()
+    if count["rows"] == count["ids"]:
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    target = new_work_dir(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class stays, whether or not its rows have ids of their own."""
+    rows = _with_rows(spark, docs)
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = classes.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A cut can fall inside a character; what is left of such a character goes too."""
-    spans = repeated_passages.repeated_spans(docs)
-    return _with_text(repeated_passages.cut_texts(docs, spans), docs.columns)
+    rows = _with_rows(spark, docs).withColumnsRenamed({"doc_id": "_id", "_row": "doc_id"})
+    cut = repeated_passages.cut_texts(rows, repeated_passages.repeated_spans(rows))
+    return _with_text(cut.drop("doc_id").withColumnRenamed("_id", "doc_id"), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
