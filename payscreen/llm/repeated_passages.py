@@ -11,6 +11,8 @@ document or in several. All bytes that a repeat covers are removed.
    with one anchor is built column by column: each round inserts one byte of every context
    before what is there, re-sorts the order by that byte alone, and updates the common
    prefixes of neighbours. A string is repeated where a neighbour shares ``LENGTH`` bytes.
+   Anchors with many contexts are not sorted in one task. Equal contexts are merged by
+   digest, and the strings of those that remain are counted by digest.
 3. Repeats become spans of their documents, which are merged and cut out.
 
 Copies of a whole document are found by digest first; only one of them takes part.
@@ -21,17 +23,20 @@ read. A row without an id takes no part and keeps its text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.workspace import new_work_dir
+from ..plans.workspace import checkpoint_root, new_work_dir
 from .text import mix, place_values, text_slices, whole_groups
 
 LENGTH = 200
 SEED = 32
+#: Contexts of one anchor that a single task sorts; those of more frequent anchors are counted.
+CROWD = 1000
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 #: Stands for places before and after a document's text.
 OUTSIDE = 256
@@ -73,12 +78,21 @@ def _find_anchors(length: int, seed: int) -> Callable:
 
 
 def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the anchors that occur more than once."""
-    for table in whole_groups(batches):
+    """Keep the anchors that occur more than once. Rows come by anchor; only the last one
+    waits for the next batch."""
+    last, met = [], False
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([*last, batch])
         key = table.column(0).to_numpy()
         same = key[1:] == key[:-1]
-        several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        yield from table.filter(pa.array(several)).combine_chunks().to_batches()
+        before = np.concatenate([[met], same])
+        several = before[:-1] | same
+        yield from table.slice(0, len(table) - 1).filter(pa.array(several)).combine_chunks().to_batches()
+        last, met = [batch.slice(len(batch) - 1)], bool(before[-1])
+    if met:
+        yield from last
 
 
 def _take_contexts(length: int, seed: int) -> Callable:
@@ -98,6 +112,69 @@ def _take_contexts(length: int, seed: int) -> Callable:
     return take
 
 
+def _context_digests(length: int, seed: int) -> Callable:
+    """Per place of an anchor a digest of its context, and where the context lies."""
+    before = length - seed
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column(1)):
+                data = text.as_buffer().to_pybytes()
+                found = batch.column(2)[i].values
+                at, keys = found.field(0), found.field(1)
+                ends = [(max(0, a - before), min(len(data), a + length)) for a in at.to_pylist()]
+                same = [blake2b(b"%d %d " % (k, a - low) + data[low:high], digest_size=16).digest() for k, a, (low, high) in zip(keys.to_pylist(), at.to_pylist(), ends)]
+                ids = pa.array(np.full(len(at), batch.column(0)[i].as_py()))
+                low, high = (pa.array([e[k] for e in ends], pa.int64()) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(same, pa.binary()), ids, at, keys, low, high], names=["context", "doc_id", "at", "anchor", "start", "end"])
+
+    return digests
+
+
+def _string_digests(length: int, seed: int) -> Callable:
+    """Digests of all strings around an anchor. The anchor and its place in the string are
+    part of them, so one place in a text never counts twice."""
+    before = length - seed
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column(1)):
+                data = text.as_buffer().to_pybytes()
+                for place in batch.column(2)[i].as_py():
+                    at = place["at"]
+                    starts = range(max(0, at - before), min(at, len(data) - length) + 1)
+                    found = [blake2b(b"%d %d " % (place["anchor"], at - k) + data[k : k + length], digest_size=16).digest() for k in starts]
+                    ids = np.full(len(starts), batch.column(0)[i].as_py(), np.int64)
+                    columns = [pa.array(found, pa.binary()), pa.array(ids), pa.array(starts, pa.int64()), pa.array(np.full(len(starts), place["alone"], bool))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["string", "doc_id", "start", "alone"])
+
+    return digests
+
+
+def _crowded_spans(texts: DataFrame, places: DataFrame, length: int, seed: int) -> DataFrame:
+    """Spans of repeats around frequent anchors (doc_id, at, anchor), without a task that
+    holds all contexts of one anchor."""
+    spark = texts.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        target = new_work_dir(spark, name)
+        rows.write.parquet(target)
+        return spark.read.parquet(target)
+
+    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    contexts = texts.join(listed, "doc_id").select("doc_id", "text", "places")
+    contexts = stored(contexts.mapInArrow(_context_digests(length, seed), "context binary, doc_id long, at long, anchor long, start long, end long"), "contexts")
+    equal = contexts.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "anchor")).alias("one"))
+    whole = contexts.join(equal.where("n > 1").select("context"), "context", "left_semi").where(F.col("end") - F.col("start") >= length)
+    one = equal.select("one.doc_id", F.struct("one.at", "one.anchor", (F.col("n") == 1).alias("alone")).alias("place"))
+    one = one.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    strings = texts.join(one, "doc_id").select("doc_id", "text", "places")
+    strings = stored(strings.mapInArrow(_string_digests(length, seed), "string binary, doc_id long, start long, alone boolean"), "strings")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    found = strings.where("alone").join(again, "string", "left_semi")
+    return whole.select("doc_id", "start", "end").unionByName(found.select("doc_id", "start", (F.col("start") + length).alias("end")))
+
+
 def repeated_starts(group: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
     """Where in each row a string of ``length`` symbols starts that another row of its
     group has at the same place. Rows come sorted by group."""
@@ -195,9 +272,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = LENGTH, seed: int = SEED, crowd: int = CROWD) -> DataFrame:
     """doc_id and byte spans (start, end) of repeats; spans may overlap."""
     spark = documents.sparkSession
+    checkpoint_root(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.octet_length("text") >= length)
     texts = texts.where("doc_id is not null")
     digests = texts.select("doc_id", F.octet_length("text").cast("long").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
@@ -208,11 +286,18 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, seed: int = SEED)
     copied = spark.read.parquet(target)
     found = texts.mapInArrow(_find_anchors(length, seed), "anchor long, doc_id long, at long")
     again = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_met_again, "anchor long, doc_id long, at long")
-    places = again.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
-    places = places.join(copied.where("again"), "doc_id", "left_anti")
+    target = new_work_dir(spark, "anchors")
+    again.join(copied.where("again"), "doc_id", "left_anti").write.parquet(target)
+    again = spark.read.parquet(target)
+    # At most one row for each ``crowd`` places, so the list is short.
+    crowded = again.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor").checkpoint()
+    few = again.join(F.broadcast(crowded), "anchor", "left_anti")
+    places = few.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
     contexts = texts.join(places, "doc_id").select("doc_id", "text", "places")
     contexts = contexts.mapInArrow(_take_contexts(length, seed), "anchor long, doc_id long, at long, around binary")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length, seed), "doc_id long, start long, end long")
+    if crowded.head(1):
+        spans = spans.unionByName(_crowded_spans(texts, again.join(F.broadcast(crowded), "anchor"), length, seed))
     return spans.unionByName(copied.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
 
 

@@ -81,6 +81,26 @@ def test_repeats_equal_brute_force(documents):
     assert any(0 < n < len(data[i]) for i, (n, _) in got.items())
 
 
+def test_frequent_anchors_are_counted_not_sorted(spark, documents, monkeypatch):
+    # Made up: one passage in every text, with other words around it and sometimes the same.
+    r = random.Random(5)
+    prose = lambda n: " ".join(r.choice(["ka", "to", "ri", "né", "su"]) + str(r.randint(0, 99)) for _ in range(n))
+    passage, end = prose(150), prose(20)
+    rows = [(i, f"{prose(r.randint(0, 40))} {passage} {end if i % 3 else prose(30)}") for i in range(30)]
+    docs = documents.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + i, t) for i, t in rows], "doc_id long, text string"))
+
+    def cut(crowd):
+        spans = repeated_passages.repeated_spans(docs, crowd=crowd)
+        return {row.doc_id: row.text for row in repeated_passages.cut_texts(docs, spans).collect()}
+
+    sorted_, counted = cut(1000), cut(1)
+    assert counted == sorted_ and all(len(counted[100 + i]) < len(t) - 500 for i, t in rows)
+    largest = []
+    take = repeated_passages._crowded_spans
+    monkeypatch.setattr(repeated_passages, "_crowded_spans", lambda texts, places, *a: largest.append(places.groupBy("anchor").count().agg(F.min("count")).head()[0]) or take(texts, places, *a))
+    assert cut(10) == sorted_ and largest[0] > 10
+
+
 def test_bpe_round_trip_equals_library(spark, documents):
     ranks = bpe.read_ranks(spark, RANKS)
     library = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
