@@ -35,18 +35,24 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Proposals: a named value, or a long run of letters and digits holding a digit.
+#: Proposals, which may overlap: a named value of plain characters or a long run of letters
+#: and digits holding a digit; a named value that is quoted or has punctuation; a signed token.
 PROPOSED = (
     r"(?<![A-Za-z_])[A-Za-z_]{3,24}+\x20?[=:]\x20?[\"']?[A-Za-z0-9+/_-]{6,}+[\"']?"
-    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}+[0-9])[A-Za-z0-9+/_-]{8,}+"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}+[0-9])[A-Za-z0-9+/_-]{8,}+",
+    r"(?<![A-Za-z0-9_.-])[A-Za-z_][A-Za-z0-9_.-]{2,127}+[\"']?+\x20?[=:]\x20?"
+    r"(?:\"[^\"\n]{4,256}+\"|'[^'\n]{4,256}+'|[\"']?[^\s\"']{6,256}(?<![.,;:)\]}]))",
+    r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{5,}+(?:\.[A-Za-z0-9_-]++){1,4}+",
 )
 #: Every match holds a match of these cheap patterns; texts without one are passed over.
-GATES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": "[=:]|[0-9]"}
+GATES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": "[=:]|[0-9]|eyJ"}
 #: What counts as a credential when the trees are fitted.
 KNOWN = (
     r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}"
-    r"|(?i:password|passwd|secret|token|api_?key|access_?key)\x20?[=:].*)$"
+    r"|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
+    r"|[A-Za-z0-9_.-]*(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\x20?[=:].*)$"
 )
+NAME = r"^[A-Za-z_][A-Za-z0-9_.-]*[\"']?\x20?[=:]"
 MIN_PRECISION = 0.95
 FEATURES = ["size", "digits", "upper", "lower", "switches", "named", "quoted", "after_name", "line_start"]
 
@@ -117,10 +123,24 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(GATES[kind]), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(none)
 
 
+def _proposals(text: Column) -> Column:
+    return F.concat(*[_spans(text, "secret", pattern) for pattern in PROPOSED])
+
+
+def _outermost(spans: Column) -> Column:
+    """Spans by start, without those that lie inside another one."""
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s.alias("span"))))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
+    add = lambda kept, s: F.when(
+        F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0)) < s["span"]["end"], F.array_append(kept, s["span"])
+    ).otherwise(kept)
+    return F.aggregate(ordered, none, add)
+
+
 def _features(span: Column) -> dict[str, Column]:
     """Format and context of a proposed span, as small whole numbers."""
     value = span["value"]
-    body = F.regexp_replace(value, r"^[A-Za-z_]+\x20?[=:]\x20?", "")
+    body = F.regexp_replace(value, NAME + r"\x20?", "")
     share = lambda pattern: F.floor(8 * _count(body, pattern) / F.greatest(F.length(body), F.lit(1))).cast("int")
     return {
         "size": F.least(F.length(body), F.lit(64)),
@@ -128,7 +148,7 @@ def _features(span: Column) -> dict[str, Column]:
         "upper": share("[A-Z]"),
         "lower": share("[a-z]"),
         "switches": F.least(_count(body, r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"), F.lit(15)),
-        "named": value.rlike(r"^[A-Za-z_]+\x20?[=:]").cast("int"),
+        "named": value.rlike(NAME).cast("int"),
         "quoted": value.rlike(r"[\"']$").cast("int"),
         "after_name": span["before"].rlike(r"(?i)(?:key|token|secret|password|id)\W*$").cast("int"),
         "line_start": ((span["before"] == "") | span["before"].endswith("\n")).cast("int"),
@@ -146,16 +166,18 @@ def _tree(node) -> Callable[[Column], Column]:
     return lambda x: F.when(x[name] <= threshold, left(x)).otherwise(right(x))
 
 
-def fit_redactor(documents: DataFrame, text_column: str = "text") -> Callable[[Column], Column] | None:
+def fit_redactor(documents: DataFrame, text_column: str = "text") -> Callable[[Column], Column]:
     """Fit trees and threshold on the proposals of all documents.
 
-    Returns the condition, over a struct of features, that selects the spans to redact: the score reaches the lowest value from which the known credentials make up
-    ``MIN_PRECISION`` of the proposals. None where there are not proposals of both classes.
+    Returns the condition, over a struct of features, that selects the spans to redact: known
+    credentials, and those whose score reaches the lowest value from which the known ones make
+    up ``MIN_PRECISION`` of the proposals. Where there are not proposals of both classes, only
+    known credentials are selected.
     The features are small whole numbers, so the counts the trees see stay few however
     many documents there are."""
     checkpoint_root(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    spans = documents.select(F.explode(_spans(text, "secret", PROPOSED)).alias("s"))
+    spans = documents.select(F.explode(_proposals(text)).alias("s"))
     known = F.col("s")["value"].rlike(KNOWN).cast("double")
     counts = (
         spans.select(*[c.alias(n) for n, c in _features(F.col("s")).items()], known.alias("label"))
@@ -165,7 +187,7 @@ def fit_redactor(documents: DataFrame, text_column: str = "text") -> Callable[[C
         .checkpoint()
     )
     if counts.select("label").distinct().count() < 2:
-        return None
+        return lambda x: x["known"]
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counts)
     model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, weightCol="weight", seed=7).fit(rows)
     trees = [(float(w), _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
@@ -187,7 +209,7 @@ def fit_redactor(documents: DataFrame, text_column: str = "text") -> Callable[[C
         n, hits = n + row.n, hits + row.hits
         if hits >= MIN_PRECISION * n:
             threshold = row.score
-    return None if threshold is None else lambda x: score(x) >= threshold
+    return lambda x: x["known"] if threshold is None else x["known"] | (score(x) >= threshold)
 
 
 def find_personal_data(
@@ -203,11 +225,11 @@ def find_personal_data(
         return documents.withColumn("spans", F.col("base_spans"))
     free = lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     scored = F.transform(
-        F.filter(_spans(text, "secret", PROPOSED), free),
-        lambda s: F.struct(s.alias("span"), F.struct(*[c.alias(n) for n, c in _features(s).items()]).alias("x")),
+        F.filter(_proposals(text), free),
+        lambda s: F.struct(s.alias("span"), F.struct(*[c.alias(n) for n, c in _features(s).items()], s["value"].rlike(KNOWN).alias("known")).alias("x")),
     )
     chosen = F.transform(F.filter(scored, lambda p: selects(p["x"])), lambda p: p["span"])
-    return documents.withColumn("spans", F.concat("base_spans", chosen))
+    return documents.withColumn("spans", F.concat("base_spans", _outermost(chosen)))
 
 
 def digest(spans: Column) -> Column:
