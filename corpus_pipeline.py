@@ -16,12 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.llm import near_duplicates, packing, personal_data, repeated_passages, toxicity
-from payscreen.llm.jobs import tokenizer_file
+from payscreen.llm.jobs import DECISION, tokenizer_file
 from payscreen.plans.workspace import new_work_dir, ship_package
 
-#: Documents at least this likely to be toxic go.
-MAX_TOXICITY = 0.5
-
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Documents with a new text: the character count follows it."""
@@ -31,7 +28,7 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     network = toxicity.fit_toxicity(docs, labels, F.lit(True))
-    return toxicity.score_toxicity(docs, network).where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+    return toxicity.score_toxicity(docs, network).where(F.col("toxicity") < DECISION).select(docs.columns)
 
 
 def _with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
