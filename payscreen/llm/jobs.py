@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.workspace import ship_package
-from . import bpe, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity, vector_search
+from . import bpe, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, token_counts, toxicity, vector_codes, vector_search
 from .labels import held_out
 
 #: A document counts as toxic, or as good, from this score on.
@@ -102,3 +102,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """All documents cut and packed into training sequences."""
     path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     return packing.pack_documents(_table(spark, data_dir, "documents"), path)
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code and its error, alone and by label, with a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
