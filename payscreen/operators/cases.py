@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ingest import ACCEPTED_PAYMENTS_CTE
+
 CASE_COLUMNS = [
     "case_id",
     "event_id",
@@ -347,3 +349,38 @@ SELECT decision_id, event_id, CASE WHEN decision = 'DENY' THEN 'high_risk' ELSE
                         'priority', CASE WHEN decision = 'DENY' THEN 2 ELSE 1 END) AS VARCHAR) AS message
 FROM decision_log WHERE decision IN ('DENY', 'CHALLENGE')
 """
+
+
+def triage_cases(dec: DataFrame) -> DataFrame:
+    """Queue and priority of denied and challenged decisions by score: the more certain the
+    fraud, the sooner somebody looks. A null score counts as low."""
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
+    queue = F.when(F.col("decision") == "DENY", "high_risk").when(score > 0.7, "medium_risk").otherwise("review")
+    priority = F.when(score > 0.8, 2).when(score >= 0.5, 1).otherwise(0)
+    return dec.where(F.col("decision").isin("CHALLENGE", "DENY")).select("decision_id", "event_id", queue.alias("queue"), priority.alias("priority"))
+
+
+def reviewed_alerts(dec: DataFrame, cases: DataFrame, first_payments: DataFrame) -> DataFrame:
+    """Challenged and denied decisions whose case is closed, with the outcome (of the case
+    updated last, if there are several) and the payment's amount and merchant."""
+    closed = cases.where("status = 'closed'").groupBy("event_id").agg(F.max(F.struct("updated_at", "case_id", "resolution", "assignee")).alias("case"))
+    alerts = dec.where(F.col("decision").isin("CHALLENGE", "DENY")).join(closed, "event_id")
+    payments = first_payments.select("tenant_id", "event_id", "amount", "merchant_id").join(closed.select("event_id"), "event_id", "left_semi")
+    return alerts.join(payments, ["tenant_id", "event_id"], "left").select(
+        "decision_id", "event_id", F.col("score").cast("double").alias("score"), "amount", "merchant_id", "case.case_id", "case.resolution", "case.assignee", "created_at"
+    )
+
+
+TRIAGE_CASES_SQL = """
+SELECT decision_id, event_id,
+       CASE WHEN decision = 'DENY' THEN 'high_risk' WHEN score > 0.7 THEN 'medium_risk' ELSE 'review' END AS queue,
+       CASE WHEN score > 0.8 THEN 2 WHEN score >= 0.5 THEN 1 ELSE 0 END AS priority
+FROM decision_log WHERE decision IN ('DENY', 'CHALLENGE')
+"""
+
+REVIEWED_ALERTS_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """,
+c AS (SELECT * FROM cases WHERE status = 'closed' QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated_at DESC, case_id DESC) = 1)
+SELECT d.decision_id, d.event_id, CAST(d.score AS DOUBLE) AS score, p.amount, p.merchant_id, c.case_id, c.resolution, c.assignee, d.created_at
+FROM decision_log d JOIN c ON d.event_id = c.event_id LEFT JOIN first_payments p ON d.tenant_id = p.tenant_id AND d.event_id = p.event_id
+WHERE d.decision IN ('DENY', 'CHALLENGE')
+"""

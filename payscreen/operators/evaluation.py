@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
+from .ingest import ACCEPTED_PAYMENTS_CTE, VALID_PAYMENTS_CTE
 
 
 def event_labels(labels: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def event_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_scores(dec: DataFrame, labels: DataFrame) -> DataFrame:
-    d = dec.filter(F.col("score").isNotNull()).select("decision_id", "event_id", F.col("score").cast("double").alias("score"), "created_at")
+    d = dec.filter(F.col("score").isNotNull()).select("decision_id", "tenant_id", "event_id", F.col("score").cast("double").alias("score"), "created_at")
     return d.join(event_labels(labels), "event_id")
 
 
@@ -104,6 +105,69 @@ def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFram
     )
 
 
+def _confusion(score, y, threshold: float) -> dict:
+    """Counts of right and wrong predictions, as aggregates by name."""
+    pred, fraud = score > threshold, y == 1
+    cells = {"tp": pred & fraud, "fp": pred & ~fraud, "tn": ~pred & ~fraud, "fn": ~pred & fraud}
+    return {name: F.count_if(cell).alias(name) for name, cell in cells.items()}
+
+
+def _rates() -> list:
+    """False-positive rate and recall from the counts, null where there is nothing to count."""
+    return [F.try_divide("fp", F.col("fp") + F.col("tn")).alias("fpr"), F.try_divide("tp", F.col("tp") + F.col("fn")).alias("recall")]
+
+
+#: How payments are cut up to see where scores go wrong.
+SEGMENTS = {"country": "merchant_country", "channel": "channel", "merchant_category": "mcc"}
+
+
+def segment_error_rates(scored: DataFrame, first_payments: DataFrame, threshold: float = 0.5, max_fpr: float = 0.05) -> DataFrame:
+    """Errors of labelled scores for each value of each segment, in one pass.
+
+    ``scored`` has tenant_id, event_id, score and y. A score without a payment counts under the
+    value null, so each segment adds up to all scores. A value is flagged if its
+    false-positive rate is above ``max_fpr``."""
+    names = list(SEGMENTS)
+    # Only the payments that have a labelled score are paired with it.
+    keys = scored.select("tenant_id", "event_id").distinct()
+    payments = first_payments.select("tenant_id", "event_id", *[F.col(c).alias(name) for name, c in SEGMENTS.items()]).join(keys, ["tenant_id", "event_id"], "left_semi")
+    rows = scored.join(payments, ["tenant_id", "event_id"], "left")
+    cut = rows.groupingSets([[F.col(name)] for name in names], *names)
+    counts = cut.agg(*_confusion(F.col("score"), F.col("y"), threshold).values(), *[F.grouping(name).alias(f"_without_{name}") for name in names])
+    which = F.coalesce(*[F.when(F.col(f"_without_{name}") == 0, F.lit(name)) for name in names])
+    value = F.coalesce(*[F.when(F.col(f"_without_{name}") == 0, F.col(name)) for name in names])
+    out = counts.select(which.alias("segment"), value.alias("value"), "tp", "fp", "tn", "fn", *_rates())
+    return out.withColumn("flagged", F.coalesce(F.col("fpr") > max_fpr, F.lit(False)))
+
+
+def model_versions(dec: DataFrame, labels: DataFrame, baseline: str, threshold: float = 0.5, bins: int = 10) -> DataFrame:
+    """Model versions side by side: latency, decisions, score drift from ``baseline`` (KL
+    divergence of smoothed histograms) and errors on labelled scores."""
+    rows = dec.join(event_labels(labels), "event_id", "left").withColumn("score", F.col("score").cast("double"))
+    labelled = F.when(F.col("score").isNotNull(), F.col("y"))
+    share = lambda decision: (100 * F.count_if(F.col("decision") == decision) / F.count("*")).alias(f"{decision.lower()}_pct")
+    bin_ = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1))
+    in_bin = [F.count_if(bin_ == b) for b in range(bins)]
+    each = rows.groupBy("model_version").agg(
+        F.count("*").alias("decisions"),
+        F.percentile("latency_ms", F.lit(0.95)).alias("p95_latency_ms"),
+        F.avg("score").alias("mean_score"),
+        share("ALLOW"),
+        share("CHALLENGE"),
+        share("DENY"),
+        F.array(*in_bin).alias("own"),
+        F.count("score").alias("scores"),
+        *_confusion(F.col("score"), labelled, threshold).values(),
+    )
+    # One row per version; the baseline's histogram joins them all.
+    base = each.where(F.col("model_version") == baseline).select(F.lit(1).alias("one"), F.col("own").alias("base"), F.col("scores").alias("base_scores"))
+    both = each.withColumn("one", F.lit(1)).join(base, "one", "left")
+    p = lambda counts, total: F.transform(counts, lambda n: (n + 1) / (F.col(total) + bins))
+    terms = F.zip_with(p("base", "base_scores"), p("own", "scores"), lambda p, q: q * F.log(q / p))
+    drift = F.when((F.col("scores") > 0) & (F.col("base_scores") > 0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x))
+    return both.select("model_version", "decisions", "p95_latency_ms", "mean_score", "allow_pct", "challenge_pct", "deny_pct", drift.alias("score_drift"), *_rates())
+
+
 def band_mix(scored: DataFrame, low: float = 0.5, high: float = 0.7) -> DataFrame:
     s = F.col("score")
     return scored.groupBy("y").agg(
@@ -291,8 +355,6 @@ FROM b GROUP BY bin
 """
 
 def _training_window_split_sql() -> str:
-    from .ingest import VALID_PAYMENTS_CTE
-
     return "WITH " + VALID_PAYMENTS_CTE + """,
 y AS (SELECT event_id, max(CASE WHEN label IN ('fraud', 'chargeback') THEN 1 ELSE 0 END) AS y FROM fraud_labels GROUP BY event_id),
 p AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, tenant_id) = 1),
@@ -361,3 +423,32 @@ SELECT day, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS n
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
 FROM r GROUP BY day
 """
+
+COUNTRY_ERROR_RATES_SQL = """
+WITH RECURSIVE """ + ACCEPTED_PAYMENTS_CTE + """,
+y AS (SELECT event_id, max(CASE WHEN label IN ('fraud', 'chargeback') THEN 1 ELSE 0 END) AS y FROM fraud_labels GROUP BY event_id),
+s AS (SELECT f.merchant_country AS country, d.score > 0.5 AS hit, y.y
+      FROM decision_log d JOIN y ON d.event_id = y.event_id
+      LEFT JOIN first_payments f ON d.tenant_id = f.tenant_id AND d.event_id = f.event_id WHERE d.score IS NOT NULL),
+c AS (SELECT country, count(*) FILTER (WHERE hit AND y = 1) AS tp, count(*) FILTER (WHERE hit AND y = 0) AS fp,
+             count(*) FILTER (WHERE NOT hit AND y = 0) AS tn, count(*) FILTER (WHERE NOT hit AND y = 1) AS fn FROM s GROUP BY country)
+SELECT country, tp, fp, tn, fn, fp / nullif(fp + tn, 0) AS fpr, tp / nullif(tp + fn, 0) AS recall, coalesce(fp / nullif(fp + tn, 0) > 0.05, false) AS flagged FROM c
+"""
+
+MODEL_VERSIONS_SQL = """
+WITH y AS (SELECT event_id, max(CASE WHEN label IN ('fraud', 'chargeback') THEN 1 ELSE 0 END) AS y FROM fraud_labels GROUP BY event_id),
+d AS (SELECT d.*, y.y, CAST(least(floor(d.score * 10), 9) AS INTEGER) AS bin FROM decision_log d LEFT JOIN y ON d.event_id = y.event_id),
+v AS (SELECT model_version, count(*) AS decisions, quantile_cont(latency_ms, 0.95) AS p95_latency_ms, avg(CAST(score AS DOUBLE)) AS mean_score,
+             100 * count(*) FILTER (WHERE decision = 'ALLOW') / count(*) AS allow_pct,
+             100 * count(*) FILTER (WHERE decision = 'CHALLENGE') / count(*) AS challenge_pct,
+             100 * count(*) FILTER (WHERE decision = 'DENY') / count(*) AS deny_pct, count(score) AS scores,
+             count(*) FILTER (WHERE score > 0.5 AND y = 0) / nullif(count(*) FILTER (WHERE score IS NOT NULL AND y = 0), 0) AS fpr,
+             count(*) FILTER (WHERE score > 0.5 AND y = 1) / nullif(count(*) FILTER (WHERE score IS NOT NULL AND y = 1), 0) AS recall
+      FROM d GROUP BY model_version),
+b AS (SELECT v.model_version, v.scores, k.bin, count(d.bin) AS n FROM v CROSS JOIN (SELECT unnest(range(10)) AS bin) k
+      LEFT JOIN d ON d.model_version = v.model_version AND d.bin = k.bin GROUP BY 1, 2, 3),
+q AS (SELECT own.model_version, sum((own.n + 1) / (own.scores + 10) * ln((own.n + 1) / (own.scores + 10) / ((base.n + 1) / (base.scores + 10)))) AS drift
+      FROM b own JOIN b base ON base.bin = own.bin AND base.model_version = 'gbt-2025.01.3' WHERE own.scores > 0 AND base.scores > 0 GROUP BY 1)
+SELECT v.model_version, decisions, p95_latency_ms, mean_score, allow_pct, challenge_pct, deny_pct, q.drift AS score_drift, fpr, recall
+FROM v LEFT JOIN q ON v.model_version = q.model_version
+"""

@@ -434,8 +434,9 @@ def history_features(accepted: DataFrame) -> DataFrame:
     )
 
 
-def user_countries(payments: DataFrame, length: int) -> DataFrame:
-    """Distinct non-null merchant countries of the user over (t - length, t].
+def user_countries(payments: DataFrame, length: int, asked: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null merchant countries of the user over (t - length, t], for the
+    payments themselves or for those in ``asked``.
 
     Each occurrence of a country covers [s, s + length); overlapping covers of one
     (user, country) merge into islands, each contributing +1 at its start and -1
@@ -464,7 +465,7 @@ def user_countries(payments: DataFrame, length: int) -> DataFrame:
     events = islands.select("user_id", F.col("_start").alias("_v"), F.lit(1).alias("_d")).unionByName(
         islands.select("user_id", F.col("_end").alias("_v"), F.lit(-1).alias("_d"))
     )
-    probes = payments.select(*ROW_KEY, "user_id", micros("ts").alias("_v")).filter(F.col("user_id").isNotNull() & F.col("_v").isNotNull())
+    probes = (payments if asked is None else asked).select(*ROW_KEY, "user_id", micros("ts").alias("_v")).filter(F.col("user_id").isNotNull() & F.col("_v").isNotNull())
     return running_event_total(events, probes, "user_id", slice_len=length).withColumnRenamed("_total", "user_countries_7d")
 
 

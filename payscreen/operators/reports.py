@@ -452,3 +452,42 @@ SELECT r.hour, r.requests, r.requests - coalesce(k.kept, 0) AS retries,
        (r.requests - coalesce(k.kept, 0)) / r.requests AS retry_rate, (r.requests - coalesce(k.kept, 0)) / r.requests > 0.05 AS flagged
 FROM r LEFT JOIN k ON r.hour = k.hour
 """
+
+
+def fraud_losses(dec: DataFrame, first_payments: DataFrame, labels: DataFrame) -> DataFrame:
+    """What fraud cost and what stopping it cost, per day of payment and currency.
+
+    Each payment counts once, by its latest decision. An event is fraud if any label says
+    'fraud' or 'chargeback', legitimate if all its labels say otherwise."""
+    latest = dec.groupBy(*PAYMENT_KEY).agg(F.max_by("decision", F.struct("created_at", "decision_id")).alias("decision"))
+    known = labels.groupBy("event_id").agg(F.max(F.col("label").isin("fraud", "chargeback")).alias("fraud"), F.max(F.col("label") == "chargeback").alias("charged_back"))
+    rows = first_payments.join(latest, PAYMENT_KEY).join(known, "event_id", "left")
+    # Sums of decimals do not depend on the order of rows.
+    exact = F.coalesce(F.col("amount").try_cast("decimal(38,9)"), F.lit(0))
+
+    def total(fraud: bool, decision: str, name: str) -> Column:
+        return F.sum(F.when((F.col("fraud") == fraud) & (F.col("decision") == decision), exact).otherwise(0)).cast("double").alias(name)
+
+    return rows.groupBy(utc_date("ts").alias("day"), F.upper(F.trim("currency")).alias("currency")).agg(
+        F.count("*").alias("payments"),
+        total(True, "DENY", "fraud_blocked"),
+        total(True, "CHALLENGE", "fraud_challenged"),
+        total(True, "ALLOW", "fraud_allowed"),
+        total(False, "DENY", "legit_blocked"),
+        (F.count_if("charged_back") / F.count("*")).alias("chargeback_rate"),
+    )
+
+
+FRAUD_LOSSES_SQL = "WITH RECURSIVE " + ACCEPTED_PAYMENTS_CTE + """,
+l AS (SELECT event_id, bool_or(label IN ('fraud', 'chargeback')) AS fraud, bool_or(label = 'chargeback') AS charged_back FROM fraud_labels GROUP BY event_id),
+d AS (SELECT * FROM decision_log QUALIFY row_number() OVER (PARTITION BY tenant_id, event_id ORDER BY created_at DESC, decision_id DESC) = 1),
+r AS (SELECT CAST(p.ts AT TIME ZONE 'UTC' AS DATE) AS day, upper(trim(p.currency)) AS currency, p.amount, d.decision, l.fraud, l.charged_back
+      FROM d JOIN first_payments p ON d.tenant_id = p.tenant_id AND d.event_id = p.event_id LEFT JOIN l ON d.event_id = l.event_id)
+SELECT day, currency, count(*) AS payments,
+       coalesce(sum(amount) FILTER (WHERE fraud AND decision = 'DENY'), 0) AS fraud_blocked,
+       coalesce(sum(amount) FILTER (WHERE fraud AND decision = 'CHALLENGE'), 0) AS fraud_challenged,
+       coalesce(sum(amount) FILTER (WHERE fraud AND decision = 'ALLOW'), 0) AS fraud_allowed,
+       coalesce(sum(amount) FILTER (WHERE NOT fraud AND decision = 'DENY'), 0) AS legit_blocked,
+       count(*) FILTER (WHERE charged_back) / count(*) AS chargeback_rate
+FROM r GROUP BY day, currency
+"""

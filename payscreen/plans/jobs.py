@@ -14,6 +14,7 @@ from ..functions.columns import utc
 from ..operators import cases as case_ops
 from ..operators import compliance, evaluation, features, ingest, ml, monitoring, reports, rules
 from ..operators import decisions as dec_ops
+from ..operators import rule_impact
 from . import storage
 from .pipeline import Pipeline
 from .workspace import new_work_dir
@@ -167,6 +168,13 @@ def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec_ops.blend_scores(t.decision_log, dec_ops.rule_scores(t.fraud_rules))
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that the logged rule changes would deny or send to review, or no longer."""
+    p = Pipeline(spark, data_dir)
+    pending = rules.upsert_rules(p.tables.fraud_rules, p.tables.rule_changes)
+    return rule_impact.rule_change_impact(p.context, p.tables.fraud_rules, pending, p.members)
+
+
 # --- challenges -----------------------------------------------------------
 
 
@@ -428,6 +436,15 @@ def alert_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_ops.alert_queues(t.decision_log, t.cases)
 
 
+def triage_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_ops.triage_cases(Pipeline(spark, data_dir).tables.decision_log)
+
+
+def reviewed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return case_ops.reviewed_alerts(p.tables.decision_log, p.tables.cases, p.first_payments)
+
+
 def case_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_ops.case_workload(Pipeline(spark, data_dir).tables.cases)
 
@@ -437,6 +454,11 @@ def analyst_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_ops.analyst_results(t.cases, t.fraud_labels)
 
 
+def fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return reports.fraud_losses(p.tables.decision_log, p.first_payments, p.tables.fraud_labels)
+
+
 # --- evaluation of stored scores --------------------------------------------
 
 
@@ -467,6 +489,27 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(_labelled(spark, data_dir))
 
 
+def segment_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the stored scores by country, channel and merchant category."""
+    p = Pipeline(spark, data_dir)
+    return evaluation.segment_error_rates(evaluation.labelled_scores(p.tables.decision_log, p.tables.fraud_labels), p.first_payments)
+
+
+def country_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = segment_error_rates(spark, data_dir).where("segment = 'country'")
+    return rates.drop("segment").withColumnRenamed("value", "country")
+
+
+#: The model version that others are compared with.
+BASELINE_MODEL = "gbt-2025.01.3"
+
+
+def canary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model versions in production next to the baseline version."""
+    t = Pipeline(spark, data_dir).tables
+    return evaluation.model_versions(t.decision_log, t.fraud_labels, BASELINE_MODEL)
+
+
 def band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.band_mix(_labelled(spark, data_dir))
 
@@ -586,6 +629,21 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.raw_scores(model, test).select("TransactionID", "isFraud", F.col("raw_score").alias("score"))
 
 
+def train_extended_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all 41 features of the training split and score the test split.
+
+    The model is saved with its feature list and the twenty most important features."""
+    inputs = features.FEATURES + ml.EXTENDED
+    split = ml.stratified_split(ml.ieee_features(_training(spark, data_dir), extended=True))
+    model = ml.train_extended(split.where("split = 'train'"), inputs)
+    target = new_work_dir(spark, "extended-model")
+    model.save(f"{target}/model")
+    spark.createDataFrame([(i, name) for i, name in enumerate(inputs)], "place int, feature string").write.parquet(f"{target}/features")
+    importance = spark.createDataFrame(ml.feature_importance(model, inputs), "rank int, feature string, importance double")
+    importance.write.parquet(f"{target}/importance")
+    return ml.raw_scores(model, split.where("split = 'test'")).select("TransactionID", "isFraud", F.col("raw_score").alias("score"))
+
+
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ml.ieee_features(_training(spark, data_dir))
     model, _, _ = _fit(spark, data_dir)

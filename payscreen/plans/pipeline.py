@@ -32,6 +32,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+#: What reports and challenges read of the payment behind a decision.
+FIRST_PAYMENT_COLUMNS = ["ts", "received_at", "amount", "currency", "merchant_id", "merchant_name", "mcc", "merchant_country", "card_id", "user_id", "channel"]
+
+
 class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF):
         self.spark = utc_session(spark)
@@ -62,8 +66,9 @@ class Pipeline:
 
     @cached_property
     def first_payments(self) -> DataFrame:
-        """Earliest-received valid request per key: the first one dedup accepts."""
-        return ingest.first_received(self.valid)
+        """Earliest-received valid request per key, the first one dedup accepts, with the
+        columns that reports read; the others stay out of the shuffle."""
+        return ingest.first_received(self.valid.select(*ingest.PAYMENT_KEY, *FIRST_PAYMENT_COLUMNS))
 
     @cached_property
     def with_velocity(self) -> DataFrame:
