@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ingest
 from ..sources.tables import DECISION_LOG, PAYMENT_REQUESTS
-from . import sinks, stateful
+from . import rollups, sinks, stateful
 
 
 def read_requests(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -95,3 +95,17 @@ def run_cases(spark: SparkSession, messages: str, existing_cases: DataFrame, new
         .start()
     )
     _run(q)
+
+
+def run_quantiles(spark: SparkSession, decisions: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Store latency and score sketches of the decision stream (read them with
+    ``rollups.quantile_rollup``)."""
+    write = rollups.quantile_writer(out)
+    _run(read_decisions(spark, decisions, files_per_batch).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
+
+
+def run_top_lists(spark: SparkSession, decisions: str, first_payments: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Keep the top rules and merchant countries of the last five minutes current (read them
+    with ``rollups.top_lists``)."""
+    write = rollups.top_list_writer(first_payments, out)
+    _run(read_decisions(spark, decisions, files_per_batch).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
