@@ -9,7 +9,7 @@ needs a vectorised Python helper for per-character escaping.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
+import hmac
 import json
 
 import pandas as pd
@@ -123,19 +123,14 @@ def json_or_null(c: Column) -> Column:
     return F.coalesce(json_quote(c), F.lit("null"))
 
 
-_BLOCK = 64
-
-
 def hmac_sha256_hex(message: Column, key: str) -> Column:
     """Lower-case hex HMAC-SHA256 of the UTF-8 bytes of ``message`` (RFC 2104).
 
-    Built from two ``sha2`` calls over the padded key, so it stays JVM-side.
-    """
-    k = key.encode("utf-8")
-    if len(k) > _BLOCK:
-        k = hashlib.sha256(k).digest()
-    k = k.ljust(_BLOCK, b"\x00")
-    ipad = bytes(b ^ 0x36 for b in k)
-    opad = bytes(b ^ 0x5C for b in k)
-    inner = F.unhex(F.sha2(F.concat(F.lit(bytearray(ipad)), F.encode(message, "UTF-8")), 256))
-    return F.sha2(F.concat(F.lit(bytearray(opad)), inner), 256)
+    The key travels inside the function. As an argument of built-in functions it could be read
+    in the query plan, and so in event logs."""
+
+    @F.pandas_udf(T.StringType())
+    def sign(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: hmac.digest(key.encode(), text.encode(), "sha256").hex(), na_action="ignore")
+
+    return sign(message)

@@ -1,8 +1,7 @@
 """Signed audit log, pseudonymisation and the privacy log.
 
-Signatures are HMAC-SHA256 over a canonical compact JSON text computed with
-built-in ``sha2`` (see :func:`hmac_sha256_hex`); only JSON string quoting, which
-needs per-character escaping of non-ASCII text, runs as a vectorised helper.
+Signatures are HMAC-SHA256 over a canonical compact JSON text. Signing and JSON string
+quoting, which escapes non-ASCII text, are vectorised helpers; the rest is built in.
 """
 
 from __future__ import annotations
@@ -46,8 +45,12 @@ def audit_validity(logs: DataFrame, key: str) -> DataFrame:
 
 
 def verify_audit(logs: DataFrame, key: str) -> DataFrame:
-    v = audit_validity(logs, key)
-    return v.agg(
+    return integrity(audit_validity(logs, key))
+
+
+def integrity(validity: DataFrame) -> DataFrame:
+    """Summary of rows (log_id, valid)."""
+    return validity.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("valid").alias("valid_rows"),
         F.count_if(~F.col("valid")).alias("invalid_rows"),

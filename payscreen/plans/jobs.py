@@ -7,6 +7,8 @@ change them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -534,22 +536,20 @@ def training_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- audit and privacy --------------------------------------------------------
 
-AUDIT_KEY_SETTING = "payscreen.audit.key"
-PSEUDONYM_SALT_SETTING = "payscreen.pseudonym.salt"
-
-
-def _setting(spark: SparkSession, name: str, fallback: str) -> str:
-    return spark.conf.get(name, None) or fallback
+def _secret(spark: SparkSession, setting: str, variable: str) -> str:
+    """A secret from a session setting or an environment variable; there is no default."""
+    value = spark.conf.get(setting, None) or os.environ.get(variable)
+    if not value:
+        raise ValueError(f"set {setting} or the environment variable {variable}")
+    return value
 
 
 def audit_key(spark: SparkSession) -> str:
-    """The audit signing key from the session setting ``payscreen.audit.key``; the
-    default is the demonstration key the bundled audit log was signed with."""
-    return _setting(spark, AUDIT_KEY_SETTING, "demo-audit-key-0001")
+    return _secret(spark, "spark.payscreen.audit.key", "PAYSCREEN_AUDIT_KEY")
 
 
 def pseudonym_salt(spark: SparkSession) -> str:
-    return _setting(spark, PSEUDONYM_SALT_SETTING, "test-salt")
+    return _secret(spark, "spark.payscreen.pseudonym.salt", "PAYSCREEN_PSEUDONYM_SALT")
 
 
 def sign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -745,8 +745,7 @@ def sign_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_audit_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrity summary; the per-row validity is written as a side table."""
     logs = Pipeline(spark, data_dir).tables.audit_log
-    compliance.audit_validity(logs, audit_key(spark)).write.parquet(new_work_dir(spark, "audit-validity"))
-    return compliance.verify_audit(logs, audit_key(spark))
+    return compliance.integrity(_persisted(spark, compliance.audit_validity(logs, audit_key(spark)), "audit-validity"))
 
 
 def pseudonymise_payments_stored(spark: SparkSession, data_dir: str) -> DataFrame:

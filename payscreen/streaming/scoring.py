@@ -40,6 +40,7 @@ class RuleCache:
         self.clock = clock
         self.loaded_at: float | None = None
         self.table: list[dict] | None = None
+        self.failed: set[str] = set()
 
     def current(self, spark: SparkSession) -> list[dict]:
         now = self.clock()
@@ -47,7 +48,7 @@ class RuleCache:
             try:
                 rows = spark.read.schema(FRAUD_RULES).parquet(self.path).select(*rules.RULE_FIELDS).collect()
                 self.table = [r.asDict() for r in rows]
-                self.loaded_at = now
+                self.loaded_at, self.failed = now, set()
             except Exception as e:
                 if self.table is None:
                     raise
@@ -59,13 +60,18 @@ class RuleCache:
 RULE_ROW = "id string, name string, expression string, action string, priority int, enabled boolean, description string, metadata string"
 
 
-def _usable(ctx: DataFrame, table: list[dict]) -> list[dict]:
-    """Enabled rules of the set in force that pass a dry run on this batch."""
+def _usable(ctx: DataFrame, cache: RuleCache) -> list[dict]:
+    """Enabled rules of the set in force that have run without error on every batch so far.
+
+    A rule that fails on one batch stays out until the rules are loaded again."""
     spark = ctx.sparkSession
+    table = [r for r in cache.current(spark) if r["id"] not in cache.failed]
     if not table:
         return []
     frame = spark.createDataFrame([tuple(r[c] for c in rules.RULE_FIELDS) for r in table], RULE_ROW)
-    return rules.usable_rules(frame, rules.check_rules(ctx, frame))
+    checks = rules.check_rules(ctx, frame)
+    cache.failed |= {check.id for check in checks if not check.valid}
+    return rules.usable_rules(frame, checks)
 
 
 def scoring_writer(
@@ -74,10 +80,10 @@ def scoring_writer(
     rule_cache: RuleCache,
     ops_path: str,
     ip_path: str,
-    calibration: tuple[float, float] | None = None,
     model_version: str = "gbt",
 ):
-    """foreachBatch function scoring each micro-batch of raw requests into
+    """foreachBatch function scoring each micro-batch of raw requests with ``model`` (a
+    ``ScoringModel``, as in the batch job) into
     ``out/events``, ``out/decisions``, ``out/messages`` and ``out/quarantine``."""
     from ..plans.scoring import model_scores
 
@@ -111,11 +117,11 @@ def scoring_writer(
             as_of = ctx.agg(F.max("received_at")).first()[0]
             as_of = as_of.replace(tzinfo=_dt.timezone.utc) if as_of.tzinfo is None else as_of
             members = rules.list_membership(spark.read.parquet(ops_path), as_of)
-            matches = rules.apply_rules(ctx, _usable(ctx, rule_cache.current(spark)))
+            matches = rules.apply_rules(ctx, _usable(ctx, rule_cache))
             screened = dec_ops.screen(ctx, rules.match_lists(ctx, members), matches)
 
             located = features.geolocate(ctx, spark.read.parquet(ip_path))
-            scores = model_scores(model, features.serving_features(features.with_distance(located)), calibration)
+            scores = model_scores(model, features.serving_features(features.with_distance(located)))
             decided = dec_ops.decide(
                 screened.join(scores, ROW_KEY, "left").join(ctx.select(*ROW_KEY, "has_initial_2fa"), ROW_KEY)
             )

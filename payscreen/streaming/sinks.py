@@ -8,9 +8,10 @@ already stored by an earlier batch is never stored twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import DAY, MINUTE, floor_micros
 from ..operators import cases as case_ops
 from ..operators import features, ingest
 from ..plans.storage import read_if_exists
@@ -52,38 +53,61 @@ def events_writer(events_path: str, quarantine_path: str):
     return write
 
 
+def newest_before(payments: DataFrame, slice_len: int = MINUTE) -> DataFrame:
+    """Adds ``newest``: the latest ``ts`` among payments received before each one.
+
+    Arrivals are cut into slices of time, each a small window of its own; one row per slice
+    carries the latest time on to later slices."""
+    rows = payments.withColumn("_slice", floor_micros("received_at", slice_len))
+    inside = Window.partitionBy("_slice").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_slice").agg(F.max("ts").alias("_ts")).select("_slice", F.max("_ts").over(earlier).alias("_carried"))
+    newest = F.greatest(F.max("ts").over(inside), "_carried")
+    return rows.join(carried, "_slice").select(*payments.columns, newest.alias("newest"))
+
+
 def velocity_writer(out: str, late_out: str, history: str, delay: str):
     """foreachBatch function: velocity of accepted payments, each exactly once.
 
-    The horizon is the latest payment time stored so far, less ``delay``. A payment behind
-    it goes to ``late_out`` for a batch backfill. The others are stored in ``history``;
-    those that the new horizon has passed are counted over the stored last day and written
-    to ``out``. Counting is a batch window over slices of time, so a busy user is not one
+    A payment is late if its time is more than ``delay`` behind that of one received before it,
+    in this batch or an earlier one. Late payments go to ``late_out`` for a batch backfill. The
+    others are stored in ``history`` by day; once the latest time less ``delay`` has passed
+    them, they are counted over the stored last day and written to ``out``. Older days are not
+    read again. Counting is a batch window over slices of time, so a busy user is not one
     group, and no row depends on Spark's own treatment of late data."""
+    wait = F.expr(f"interval {delay}")
+    day = F.floor(F.unix_micros("ts") / DAY).alias("day")
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        earlier = read_if_exists(spark, history)
-        before = earlier and earlier.where(F.col("_epoch") < epoch).agg(F.max("ts") - F.expr(f"interval {delay}")).head()[0]
-        late = F.col("ts") < F.lit(before) if before else F.lit(False)
-        _write_epoch(batch.where(late), late_out, epoch)
-        _write_epoch(batch.where(~late), history, epoch)
-        stored = spark.read.parquet(history).where(F.col("_epoch") <= epoch)
-        horizon = stored.agg(F.max("ts") - F.expr(f"interval {delay}")).head()[0]
-        if horizon is None:
+        progress = read_if_exists(spark, f"{history}/progress", "newest timestamp, _epoch long")
+        before = progress and progress.where(F.col("_epoch") < epoch).agg(F.max("newest")).head()[0]
+        known = F.lit(before).cast("timestamp")
+        judged = newest_before(batch).withColumn("late", F.coalesce(F.col("ts") < F.greatest("newest", known) - wait, F.lit(False))).persist()
+        _write_epoch(judged.where("late").select(batch.columns), late_out, epoch)
+        _write_epoch(judged.where("not late").select(*batch.columns, day), f"{history}/payments", epoch, "day")
+        newest = judged.agg(F.greatest(F.max("ts"), known).alias("newest"))
+        _write_epoch(newest, f"{history}/progress", epoch)
+        newest = newest.head()[0]
+        judged.unpersist()
+        if newest is None:
             return
-        ready = F.col("ts") < F.lit(horizon)
+        ready = F.col("ts") < F.lit(newest) - wait
+        stored = spark.read.schema(f"{_ddl(batch)}, day long, _epoch long").parquet(f"{history}/payments").where((F.col("_epoch") <= epoch) & ready)
+        due = F.lit(True)
         if before:
-            stored = stored.where(F.col("ts") > F.lit(before) - F.expr("interval 1 day"))
-            due = ready & (F.col("ts") >= F.lit(before))
-        else:
-            due = ready
-        counted = features.with_velocity(stored.where(ready).select(batch.columns))
-        _write_epoch(counted.where(due), out, epoch)
+            since = known - wait - F.expr("interval 1 day")
+            stored = stored.where((F.col("ts") > since) & (F.col("day") >= F.floor(F.unix_micros(since) / DAY)))
+            due = F.col("ts") >= known - wait
+        _write_epoch(features.with_velocity(stored.select(batch.columns)).where(due), out, epoch)
 
     return write
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Decision messages from a ``value`` text column; malformed ones are dropped."""
     parsed = raw.select(F.from_json(F.col("value"), MESSAGE_SCHEMA).alias("m")).select("m.*")

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+# What the audit log of the test tables was signed with, and a salt for pseudonyms.
+os.environ.setdefault("PAYSCREEN_AUDIT_KEY", "demo-audit-key-0001")
+os.environ.setdefault("PAYSCREEN_PSEUDONYM_SALT", "test-salt")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -140,3 +140,15 @@ def test_changing_any_signed_field_fails_verification(spark, field):
     new = '{"score":0.6}' if field == "details" else "changed"
     tampered = logs.withColumn(field, F.lit(new))
     assert compliance.verify_audit(tampered, KEY).collect()[0]["invalid_ids"] == [7]
+
+
+def test_secrets_are_required_and_the_key_stays_out_of_plans(spark, sf01, monkeypatch, capsys):
+    compliance.sign_audit(spark.createDataFrame([], AUDIT), KEY).explain(True)
+    plan = capsys.readouterr().out
+    padded = bytes(b ^ 0x36 for b in KEY.encode())
+    assert "signature" in plan and KEY not in plan and padded.hex() not in plan.lower().replace(" ", "")
+    monkeypatch.delenv("PAYSCREEN_AUDIT_KEY")
+    monkeypatch.delenv("PAYSCREEN_PSEUDONYM_SALT")
+    for job in (jobs.sign_audit, jobs.verify_audit, jobs.pseudonymise_payments):
+        with pytest.raises(ValueError, match="environment variable"):
+            job(spark, sf01)

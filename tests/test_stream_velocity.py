@@ -26,6 +26,18 @@ def test_no_payment_is_lost_or_doubled(spark, tmp_path):
     assert counted["a0"] == 1 and counted["a29"] == 30 and counted["b0"] == 30 and counted["b29"] == 30
 
 
+def test_late_rows_are_judged_by_order_of_arrival(spark, tmp_path):
+    # Made-up payments in one batch: (name, minute of arrival, minute of payment).
+    rows = [("a", 0, 0), ("b", 30, 30), ("edge", 31, 20), ("late", 32, 19), ("c", 90, 90), ("late2", 200, 30), ("tie", 300, 300), ("tie2", 300, 100), ("end", 9000, 9000)]
+    at = lambda minute: dt.datetime(2025, 2, 1, 12) + dt.timedelta(minutes=minute)
+    source, out, late = (str(tmp_path / name) for name in ("accepted", "out", "late"))
+    data = [("t", name, at(arrival), at(paid), "u", 1.0) for name, arrival, paid in rows]
+    spark.createDataFrame(data, stateful.DEDUPE_OUT).write.parquet(source)
+    jobs.run_velocity(spark, source, out, late, str(tmp_path / "state"))
+    assert {r.event_id for r in spark.read.parquet(late).collect()} == {"late", "late2"}
+    assert {r.event_id: r.tx_count_1h for r in spark.read.parquet(out).collect()} == {"a": 1, "edge": 2, "b": 3, "c": 1, "tie2": 2, "tie": 1}
+
+
 def test_redaction_reports_only_changes(spark):
     from payscreen.operators.compliance import redact_audit
 
