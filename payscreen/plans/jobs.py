@@ -16,6 +16,7 @@ from ..functions.columns import utc
 from ..operators import cases as case_ops
 from ..operators import compliance, evaluation, features, ingest, ml, monitoring, reports, rules
 from ..operators import decisions as dec_ops
+from ..operators import metadata_rules as meta_ops
 from ..operators import rule_impact
 from . import storage
 from .pipeline import Pipeline
@@ -177,6 +178,20 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_impact.rule_change_impact(p.context, p.tables.fraud_rules, pending, p.members)
 
 
+#: Signs of risk that clients report in a payment's metadata.
+METADATA_RULES = {
+    "hint_high": "metadata.risk_hint = 'HIGH'",
+    "third_try": "metadata.attempt > 2",
+    "costly_retry": "metadata.attempt >= 2 AND amount > 100",
+    "rooted": "metadata.device.rooted = true",
+}
+
+
+def metadata_rules(spark: SparkSession, data_dir: str, conditions: dict[str, str] | None = None) -> DataFrame:
+    """Accepted payments whose metadata meets a condition, by rule."""
+    return meta_ops.apply_metadata_rules(Pipeline(spark, data_dir).accepted, conditions or METADATA_RULES)
+
+
 # --- challenges -----------------------------------------------------------
 
 
