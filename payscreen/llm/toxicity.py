@@ -1,6 +1,8 @@
 """Toxic passages by a small recurrent network over words and their letters.
 
-A word enters as the sum of an embedding of the whole word and of its four-byte runs. A
+A word enters as the sum of a vector of the whole word and of its four-byte runs. These vectors
+are random but for one component, which says how sure the labels make it that toxic documents
+hold the word or run; learning them freely would only memorise the few labelled texts. A
 gated recurrent network reads a window of words in both directions, attention pools its
 states, and a linear layer gives the window's score. Neighbouring windows overlap and cover the
 whole text, and the document takes the highest score.
@@ -13,12 +15,10 @@ are used. A null or empty text is one empty window. Repeated rows score alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-
+from pyspark.sql import functions as F
 
 from .labels import labelled_sample
 from .text import SLICE_BYTES, text_slices, word_hashes, word_starts
@@ -27,7 +27,8 @@ PER_CLASS = 1500
 WINDOW, STRIDE = 32, 16
 INPUT = HIDDEN = 8
 BUCKETS = 1 << 15
-ROUNDS, BATCH, RATE = 6, 128, 0.01
+#: Rounds over the sample; more if it is so small that fewer than ``UPDATES`` steps would result.
+ROUNDS, UPDATES, BATCH, RATE = 6, 100, 128, 0.01
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -115,14 +116,13 @@ class Network:
         x = self.inputs(words)
         score, states, weight, pooled, steps, at = self.forward(x, start, length, keep=True)
         error = ((_sigmoid(score) - label) / len(label)).astype(np.float32)
-        g = {k: np.zeros_like(v) for k, v in w.items()}
+        g = {k: np.zeros_like(v) for k, v in w.items() if k not in ("word", "run")}
         g["out"], g["shift"] = pooled.T @ error, error.sum(keepdims=True)
         into_pool = error[:, None] * w["out"]
         toward = np.einsum("tnh,nh->tn", states, into_pool)
         look = weight * (toward - (weight * toward).sum(axis=0))
         g["look"] = np.einsum("tn,tnh->h", look, states)
         into_states = weight[..., None] * into_pool + look[..., None] * w["look"]
-        into_x = np.zeros_like(x)
         carried = [np.zeros((len(start), HIDDEN), np.float32) for _ in range(2)]
         for d, t, h, z, r, new, inner, on in reversed(steps):
             dh = carried[d] + into_states[t, :, d * HIDDEN : (d + 1) * HIDDEN]
@@ -135,9 +135,6 @@ class Network:
             g["state"][d] += h.T @ db
             g["bias"][d] += da.sum(axis=0)
             g["input"][d] += x[at[:, t]].T @ da
-            np.add.at(into_x, at[:, t], da @ w["input"][d].T)
-        np.add.at(g["word"], words.word, into_x[:-1])
-        np.add.at(g["run"], words.run, np.repeat(into_x[:-1], np.diff(words.begin), axis=0))
         return g
 
     def score_texts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -156,7 +153,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
     _start_from_counts(net, slices, labels)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.weights.items()}
     step = 0
-    for _ in range(ROUNDS):
+    for _ in range(max(ROUNDS, -(-UPDATES * BATCH // max(1, 2 * len(labels))))):
         for s in random.permutation(len(slices)):
             first, words = slices[s]
             start, length, edge = words.windows()
@@ -181,14 +178,18 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
 
 
 def _start_from_counts(net: Network, slices: list[tuple[int, Words]], labels: np.ndarray) -> None:
-    """Let the first input start as the log odds of toxic documents by letter run."""
-    seen = np.ones((2, BUCKETS))
+    """Let the first component of words and runs say how much more often toxic documents hold
+    them: the log odds, where they are above chance by at least one standard error."""
+    seen = {"word": np.full((2, BUCKETS), 0.5), "run": np.full((2, BUCKETS), 0.5)}
     for first, words in slices:
         for text in range(len(words.first) - 1):
-            runs = words.run[words.begin[words.first[text]] : words.begin[words.first[text + 1]]]
-            seen[int(labels[first + text]), np.unique(runs)] += 1
-    odds = np.log(seen[1] / (np.sum(labels == 1) + 2)) - np.log(seen[0] / (np.sum(labels == 0) + 2))
-    net.weights["run"][:, 0] += np.where(odds > 1.5, 0.3 * odds, 0)
+            low, high = words.first[text : text + 2]
+            label = int(labels[first + text])
+            seen["word"][label, np.unique(words.word[low:high])] += 1
+            seen["run"][label, np.unique(words.run[words.begin[low] : words.begin[high]])] += 1
+    for table, (clean, toxic) in seen.items():
+        odds = np.log(toxic / (np.sum(labels == 1) + 1)) - np.log(clean / (np.sum(labels == 0) + 1))
+        net.weights[table][:, 0] += np.where(odds - np.sqrt(1 / toxic + 1 / clean) > 1, 0.3 * odds, 0)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> Network:
@@ -198,17 +199,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_cl
 
 
 def score_toxicity(documents: DataFrame, network: Network) -> DataFrame:
-    """All columns of the documents, and ``toxicity``, 0 to 1, for every whole text."""
+    """All columns of the documents, and ``toxicity``, 0 to 1, for every whole text.
+
+    Only texts and scores pass between Spark and Python."""
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index("text"))
-            for first, offsets, data in text_slices(column, SLICE_BYTES // 2):
-                scores = shared.value.score_texts(offsets, data)
-                part = batch.slice(first, len(scores))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*part.schema.names, "toxicity"])
-
-    documents = documents.drop("toxicity")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(score, f"{kinds}, toxicity double")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score_texts(offsets, data) for _, offsets, data in text_slices(texts, SLICE_BYTES // 2))]))
+
+    return documents.withColumn("toxicity", score(F.col("text")))
