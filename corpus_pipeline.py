@@ -28,7 +28,9 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     network = toxicity.fit_toxicity(docs, labels, F.lit(True))
-    return toxicity.score_toxicity(docs, network).where(F.col("toxicity") < DECISION).select(docs.columns)
+    rows = docs.withColumnRenamed("toxicity", "_toxicity") if "toxicity" in docs.columns else docs
+    clean = toxicity.score_toxicity(rows, network).where(F.col("toxicity") < DECISION).drop("toxicity")
+    return clean.withColumnRenamed("_toxicity", "toxicity").select(docs.columns)
 
 
 def _with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -58,8 +60,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = personal_data.find_personal_data(docs, personal_data.fit_redactor(docs))
-    return _with_text(found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans"))), docs.columns)
+    """Columns that the operator would add under the same name are set aside."""
+    aside = {name: f"_own_{name}" for name in docs.columns if name in ("spans", "base_spans")}
+    rows = docs.withColumnsRenamed(aside)
+    found = personal_data.find_personal_data(rows, personal_data.fit_redactor(rows))
+    masked = found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans"))).drop("spans", "base_spans")
+    return _with_text(masked.withColumnsRenamed({own: name for name, own in aside.items()}), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
