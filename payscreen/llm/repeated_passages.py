@@ -12,7 +12,7 @@ document or in several. All bytes that a repeat covers are removed.
    before what is there, re-sorts the order by that byte alone, and updates the common
    prefixes of neighbours. A string is repeated where a neighbour shares ``LENGTH`` bytes.
    Anchors with many contexts are not sorted in one task. Equal contexts are merged by
-   digest, and the strings of those that remain are counted by digest.
+   digest, and what the others share is counted by digest, in blocks of strings first.
 3. Repeats become spans of their documents, which are merged and cut out.
 
 Copies of a whole document are found by digest first; only one of them takes part.
@@ -22,12 +22,12 @@ read. A row without an id takes no part and keeps its text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.workspace import checkpoint_root, new_work_dir
@@ -112,49 +112,23 @@ def _take_contexts(length: int, seed: int) -> Callable:
     return take
 
 
-def _context_digests(length: int, seed: int) -> Callable:
-    """Per place of an anchor a digest of its context, and where the context lies."""
-    before = length - seed
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch.column(1)):
-                data = text.as_buffer().to_pybytes()
-                found = batch.column(2)[i].values
-                at, keys = found.field(0), found.field(1)
-                ends = [(max(0, a - before), min(len(data), a + length)) for a in at.to_pylist()]
-                same = [blake2b(b"%d %d " % (k, a - low) + data[low:high], digest_size=16).digest() for k, a, (low, high) in zip(keys.to_pylist(), at.to_pylist(), ends)]
-                ids = pa.array(np.full(len(at), batch.column(0)[i].as_py()))
-                low, high = (pa.array([e[k] for e in ends], pa.int64()) for k in (0, 1))
-                yield pa.RecordBatch.from_arrays([pa.array(same, pa.binary()), ids, at, keys, low, high], names=["context", "doc_id", "at", "anchor", "start", "end"])
-
-    return digests
-
-
-def _string_digests(length: int, seed: int) -> Callable:
-    """Digests of all strings around an anchor. The anchor and its place in the string are
-    part of them, so one place in a text never counts twice."""
-    before = length - seed
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch.column(1)):
-                data = text.as_buffer().to_pybytes()
-                for place in batch.column(2)[i].as_py():
-                    at = place["at"]
-                    starts = range(max(0, at - before), min(at, len(data) - length) + 1)
-                    found = [blake2b(b"%d %d " % (place["anchor"], at - k) + data[k : k + length], digest_size=16).digest() for k in starts]
-                    ids = np.full(len(starts), batch.column(0)[i].as_py(), np.int64)
-                    columns = [pa.array(found, pa.binary()), pa.array(ids), pa.array(starts, pa.int64()), pa.array(np.full(len(starts), place["alone"], bool))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["string", "doc_id", "start", "alone"])
-
-    return digests
+def _digest(*numbers: Column | str, data: Column) -> Column:
+    """16 bytes that stand for some numbers and the bytes that go with them."""
+    return F.substring(F.unhex(F.sha2(F.concat(F.encode(F.concat_ws(" ", *numbers, F.lit("")), "utf-8"), data), 256)), 1, 16)
 
 
 def _crowded_spans(texts: DataFrame, places: DataFrame, length: int, seed: int) -> DataFrame:
     """Spans of repeats around frequent anchors (doc_id, at, anchor), without a task that
-    holds all contexts of one anchor."""
+    holds all contexts of one anchor.
+
+    Equal contexts repeat each other everywhere; one of them stands for all. Its strings are
+    taken in blocks of neighbouring starts. The bytes that all strings of a block share are its
+    core, those that any of them covers its hull. Where a hull is found twice, all its strings
+    are repeats; where a core is found in one hull only, none is. Single strings are listed for
+    the remaining blocks alone, those in which a shared passage ends."""
     spark = texts.sparkSession
+    before = length - seed
+    width = max(1, math.isqrt(before + 1))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         target = new_work_dir(spark, name)
@@ -163,16 +137,42 @@ def _crowded_spans(texts: DataFrame, places: DataFrame, length: int, seed: int)
 
     listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
     contexts = texts.join(listed, "doc_id").select("doc_id", "text", "places")
-    contexts = stored(contexts.mapInArrow(_context_digests(length, seed), "context binary, doc_id long, at long, anchor long, start long, end long"), "contexts")
-    equal = contexts.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "anchor")).alias("one"))
-    whole = contexts.join(equal.where("n > 1").select("context"), "context", "left_semi").where(F.col("end") - F.col("start") >= length)
-    one = equal.select("one.doc_id", F.struct("one.at", "one.anchor", (F.col("n") == 1).alias("alone")).alias("place"))
-    one = one.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    strings = texts.join(one, "doc_id").select("doc_id", "text", "places")
-    strings = stored(strings.mapInArrow(_string_digests(length, seed), "string binary, doc_id long, start long, alone boolean"), "strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    found = strings.where("alone").join(again, "string", "left_semi")
-    return whole.select("doc_id", "start", "end").unionByName(found.select("doc_id", "start", (F.col("start") + length).alias("end")))
+    contexts = contexts.mapInArrow(_take_contexts(length, seed), "anchor long, doc_id long, at long, around binary")
+    # Starts are counted from the first one that a string with this anchor can have.
+    contexts = contexts.withColumn("first", F.greatest(F.lit(0), before - F.col("at")))
+    contexts = stored(contexts.withColumn("context", _digest("anchor", "first", data=F.col("around"))), "contexts")
+    equal = contexts.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("one"))
+    start = F.col("at") - before + F.col("first")
+    whole = contexts.join(equal.where("n > 1").select("context"), "context", "left_semi").where(F.octet_length("around") >= length)
+    whole = whole.select("doc_id", start.alias("start"), (start + F.octet_length("around")).alias("end"))
+    one = stored(contexts.join(equal.select("one.*", (F.col("n") == 1).alias("alone")), ["doc_id", "at"]).drop("context"), "standing")
+
+    part = lambda low, size: F.substring(F.col("around"), (low - F.col("first") + 1).cast("int"), size.cast("int"))
+    edge = F.least(F.col("block") + width - 1, F.lit(before))
+    blocks = one.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(before), F.lit(width))))
+    blocks = blocks.withColumn("low", F.greatest("block", "first"))
+    blocks = blocks.withColumn("high", F.least(edge, F.col("first") + F.octet_length("around") - length)).where("low <= high")
+    blocks = blocks.select(
+        "doc_id", "at", "low", "high", "alone",
+        _digest("anchor", "block", data=part(edge, F.col("block") + length - edge)).alias("core"),
+        _digest("anchor", "low", "high", data=part(F.col("low"), F.col("high") - F.col("low") + length)).alias("hull"),
+    )
+    blocks = stored(blocks, "blocks")
+    hulls = blocks.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "low", "high", "alone")).alias("one"))
+    hulls = stored(hulls, "hulls")
+    twice = blocks.where("alone").join(hulls.where("n > 1").select("hull"), "hull", "left_semi")
+    start = F.col("at") - before + F.col("low")
+    twice = twice.select("doc_id", start.alias("start"), (F.col("at") - before + F.col("high") + length).alias("end"))
+
+    shared = hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core")
+    open_ = hulls.join(shared, "core", "left_semi").select("one.*", (F.col("one.alone") & (F.col("n") == 1)).alias("asks")).drop("alone")
+    strings = open_.join(one.select("doc_id", "at", "anchor", "first", "around"), ["doc_id", "at"])
+    strings = strings.withColumn("from", F.explode(F.sequence("low", "high")))
+    strings = strings.select("doc_id", (F.col("at") - before + F.col("from")).alias("start"), "asks", _digest("anchor", "from", data=part(F.col("from"), F.lit(length))).alias("string"))
+    strings = stored(strings, "strings")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    found = strings.where("asks").join(again, "string", "left_semi").select("doc_id", "start", (F.col("start") + length).alias("end"))
+    return whole.unionByName(twice).unionByName(found)
 
 
 def repeated_starts(group: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
@@ -289,15 +289,17 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, seed: int = SEED,
     target = new_work_dir(spark, "anchors")
     again.join(copied.where("again"), "doc_id", "left_anti").write.parquet(target)
     again = spark.read.parquet(target)
-    # At most one row for each ``crowd`` places, so the list is short.
-    crowded = again.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor").checkpoint()
-    few = again.join(F.broadcast(crowded), "anchor", "left_anti")
+    # Read back from storage, its size is known when the joins with it are planned.
+    target = new_work_dir(spark, "crowded")
+    again.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor").write.parquet(target)
+    crowded = spark.read.parquet(target)
+    few = again.join(crowded, "anchor", "left_anti")
     places = few.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
     contexts = texts.join(places, "doc_id").select("doc_id", "text", "places")
     contexts = contexts.mapInArrow(_take_contexts(length, seed), "anchor long, doc_id long, at long, around binary")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length, seed), "doc_id long, start long, end long")
     if crowded.head(1):
-        spans = spans.unionByName(_crowded_spans(texts, again.join(F.broadcast(crowded), "anchor"), length, seed))
+        spans = spans.unionByName(_crowded_spans(texts, again.join(crowded, "anchor"), length, seed))
     return spans.unionByName(copied.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
 
 
