@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc
 from ..operators import cases as case_ops
-from ..operators import compliance, evaluation, features, ingest, ml, monitoring, reports, rules
+from ..operators import compliance, data_export, effectiveness, evaluation, features, ingest, ml, monitoring, reports, rules
 from ..operators import decisions as dec_ops
 from ..operators import metadata_rules as meta_ops
 from ..operators import rule_impact
@@ -476,6 +476,17 @@ def fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fraud_losses(p.tables.decision_log, p.first_payments, p.tables.fraud_labels)
 
 
+def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Pipeline(spark, data_dir).tables
+    return effectiveness.rule_effectiveness(t.decision_log, t.fraud_rules, t.fraud_labels)
+
+
+def challenge_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    challenges = dec_ops.issue_challenges(p.tables.decision_log, p.first_payments)
+    return effectiveness.challenge_results(challenges, p.tables.challenge_outcomes, p.tables.fraud_labels)
+
+
 # --- evaluation of stored scores --------------------------------------------
 
 
@@ -786,6 +797,17 @@ def privacy_log_stored(spark: SparkSession, data_dir: str, target: str | None =
     return storage.append_new(spark, rows, target or new_work_dir(spark, "privacy-log"), key=["event", "ref_id"])
 
 
+def user_data_export(spark: SparkSession, data_dir: str, target: str | None = None, log: str | None = None) -> DataFrame:
+    """Everything stored about each user, written to ``target`` so that one user's part can be
+    read alone (``data_export.part_of``); each user's export is entered in the privacy log."""
+    p = Pipeline(spark, data_dir)
+    t = p.tables
+    records = data_export.user_records(p.accepted, t.decision_log, t.cases, t.fraud_labels)
+    stored = data_export.write_export(records, target or new_work_dir(spark, "data-export"))
+    storage.append_new(spark, data_export.export_log(stored, p.as_of), log or new_work_dir(spark, "privacy-log"))
+    return stored
+
+
 def retention_split_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived rows written apart and live tables rewritten without them (to new
     folders; the inputs are never modified); returns the counts."""
