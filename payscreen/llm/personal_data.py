@@ -38,19 +38,19 @@ BASE = {
 #: Proposals, which may overlap: a named value of plain characters or a long run of letters
 #: and digits holding a digit; a named value that is quoted or has punctuation; a signed token.
 PROPOSED = (
-    r"(?<![A-Za-z_])[A-Za-z_]{3,24}+\x20?[=:]\x20?[\"']?[A-Za-z0-9+/_-]{6,}+[\"']?"
-    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}+[0-9])[A-Za-z0-9+/_-]{8,}+",
-    r"(?<![A-Za-z0-9_.-])[A-Za-z_][A-Za-z0-9_.-]{2,127}+[\"']?+\x20?[=:]\x20?"
-    r"(?:\"[^\"\n]{4,256}+\"|'[^'\n]{4,256}+'|[\"']?[^\s\"']{6,256}(?<![.,;:)\]}]))",
-    r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{5,}+(?:\.[A-Za-z0-9_-]++){1,4}+",
+    r"(?<![A-Za-z_])[A-Za-z_]{3,}+\x20?[=:]\x20?[\"']?[A-Za-z0-9+/_-]{6,}+[\"']?"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+",
+    r"(?<![A-Za-z0-9_.-])[A-Za-z_][A-Za-z0-9_.-]{2,}+[\"']?+\x20?[=:]\x20?"
+    r"(?:\"[^\"\n]{4,}+\"|'[^'\n]{4,}+'|[\"']?[^\s\"']{6,}(?<![.,;:)\]}]))",
+    r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{5,}+(?:\.[A-Za-z0-9_-]++)++",
 )
 #: Every match holds a match of these cheap patterns; texts without one are passed over.
 GATES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": "[=:]|[0-9]|eyJ"}
 #: What counts as a credential when the trees are fitted.
 KNOWN = (
     r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}"
-    r"|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
-    r"|[A-Za-z0-9_.-]*(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\x20?[=:].*)$"
+    r"|eyJ[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++){2,}+"
+    r"|[A-Za-z0-9_.-]*(?i:password|passwd|secret|token|(?:api|access|secret|private)[_-]?key)[\"']?\x20?[=:].*)$"
 )
 NAME = r"^[A-Za-z_][A-Za-z0-9_.-]*[\"']?\x20?[=:]"
 MIN_PRECISION = 0.95
@@ -217,13 +217,14 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans``: structs (kind, start, end, value, before) by kind as listed in
     ``BASE``, then credentials, each by start; ``base_spans`` has the first four kinds.
-    ``selects`` comes from ``fit_redactor``; without it no proposal is selected."""
+    ``selects`` comes from ``fit_redactor``; without it no proposal is selected. A credential
+    may overlap the other kinds; one that lies inside another span is covered by it."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = [F.filter(_spans(text, kind, pattern), _passes(kind)) for kind, pattern in BASE.items()]
     documents = documents.withColumn("base_spans", F.concat(*found))
     if selects is None:
         return documents.withColumn("spans", F.col("base_spans"))
-    free = lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    free = lambda s: ~F.exists("base_spans", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
     scored = F.transform(
         F.filter(_proposals(text), free),
         lambda s: F.struct(s.alias("span"), F.struct(*[c.alias(n) for n, c in _features(s).items()], s["value"].rlike(KNOWN).alias("known")).alias("x")),

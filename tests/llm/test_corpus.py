@@ -178,6 +178,18 @@ def test_all_known_credentials_are_masked(spark):
     assert got == ["see <SECRET> there"] * len(secrets)
 
 
+def test_long_credentials_and_those_around_other_spans_are_masked_whole(spark):
+    # Made-up credentials for the test; none was ever valid.
+    secrets = [
+        'password="' + "aB3$ " * 90 + '"', "A" * 200 + "_SECRET_KEY=hunter2hunter2", "token: " + "x" * 3000 + "9",
+        "api_key=4111111111111111abcdefgh", 'password="my pass 10.0.0.1 word77"', "eyJhbGci" + ".eyJzdWIi-x" * 9,
+    ]
+    docs = spark.createDataFrame([(i, f"see {s} there") for i, s in enumerate(secrets)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.fit_redactor(docs))
+    got = [r.t for r in found.select(personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()]
+    assert got == ["see <SECRET> there"] * len(secrets)
+
+
 def test_rules_judge_lines(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     rows = [(1, prose), (2, prose.replace(" ", " | ")), (3, None), (4, prose + "\n" + prose)]
