@@ -9,8 +9,8 @@ source works the same way with ``spark.readStream.format("kafka")``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ..operators import ingest
 from ..sources.tables import DECISION_LOG, PAYMENT_REQUESTS
 from . import rollups, sinks, stateful
 
@@ -45,34 +45,24 @@ def run_ingest(spark: SparkSession, requests: str, events: str, quarantine: str,
     _run(q)
 
 
-def valid_stream(spark: SparkSession, requests: str, files_per_batch: int = 1) -> DataFrame:
-    return ingest.valid_payments(ingest.validate_payments(ingest.parse_payments(read_requests(spark, requests, files_per_batch))))
-
-
 def run_dedupe(spark: SparkSession, requests: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Retry dedup across micro-batches into a Parquet sink (exactly once)."""
-    q = (
-        stateful.stream_dedupe(valid_stream(spark, requests, files_per_batch))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
-    _run(q)
+    """Retry dedup across micro-batches; each accepted payment is stored exactly once."""
+    write = sinks.dedupe_writer(out, f"{checkpoint}-written")
+    _run(read_requests(spark, requests, files_per_batch).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
 
 
 def run_velocity(spark: SparkSession, accepted: str, out: str, late_out: str, checkpoint: str, delay: str = "10 minutes", files_per_batch: int | None = None) -> None:
     """Per-user velocity over the dedup job's output folder, read as a stream. Late rows
     are written apart for a batch backfill; payments counted so far are kept beside the
     checkpoint."""
-    # The dedup sink writes several unordered files per batch; by default take all
+    # Dedup writes several unordered files per batch; by default take all
     # available files as one batch so the horizon does not overtake their rows.
     reader = spark.readStream.schema(stateful.DEDUPE_OUT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     write = sinks.velocity_writer(out, late_out, f"{checkpoint}-history", delay)
-    _run(reader.parquet(accepted).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    payments = reader.parquet(accepted).select(*StructType.fromDDL(stateful.DEDUPE_OUT).names)
+    _run(payments.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
 
 
 def run_metrics(spark: SparkSession, decisions: str, out: str, checkpoint: str, delay: str = "10 minutes", files_per_batch: int = 1) -> None:

@@ -8,13 +8,16 @@ already stored by an earlier batch is never stored twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..functions.columns import DAY, MINUTE, floor_micros
+from ..functions.columns import DAY, HOUR, MINUTE, floor_micros, micros
 from ..operators import cases as case_ops
 from ..operators import features, ingest
 from ..plans.storage import read_if_exists
+from . import stateful
 
 MESSAGE_SCHEMA = (
     "event_id string, decision_id string, decision string, score double, tenant_id string, "
@@ -53,6 +56,34 @@ def events_writer(events_path: str, quarantine_path: str):
     return write
 
 
+def dedupe_writer(out: str, written: str, ttl_hours: float = 24):
+    """foreachBatch function: accepted payments of raw requests, in a folder per micro-batch.
+
+    ``written`` notes the latest arrival of each complete batch. Batches that ended more than
+    the time-to-live ago are not read again. One that Spark repeats is not written again, since
+    a stream that reads ``out`` would take its new files for new payments."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        first, last = batch.agg(F.min(micros("received_at")), F.max(micros("received_at"))).head()
+        done = read_if_exists(spark, written, "last long, _epoch long")
+        stored = None
+        if done is not None and first is not None:
+            recent = [row["_epoch"] for row in done.where((F.col("last") > first - int(ttl_hours * HOUR)) | (F.col("_epoch") == epoch)).collect()]
+            if epoch in recent:
+                return
+            if recent:
+                stored = spark.read.schema(f"{stateful.DEDUPE_OUT}, _epoch long").parquet(out).where(F.col("_epoch").isin(recent))
+        # Dedup reads its rows several times; these are narrow, so they are kept.
+        valid = ingest.valid_payments(ingest.validate_payments(ingest.parse_payments(batch)))
+        valid = valid.select(*StructType.fromDDL(stateful.DEDUPE_OUT).names).persist(StorageLevel.MEMORY_AND_DISK)
+        _write_epoch(stateful.stream_dedupe(valid, stored, ttl_hours), out, epoch)
+        valid.unpersist()
+        _write_epoch(spark.createDataFrame([(last,)], "last long"), written, epoch)
+
+    return write
+
+
 def newest_before(payments: DataFrame, slice_len: int = MINUTE) -> DataFrame:
     """Adds ``newest``: the latest ``ts`` among payments received before each one.
 

@@ -1,69 +1,34 @@
 """Streaming state: retry dedup with an anchored time-to-live, and windowed KPIs.
 
-Dedup runs as ``applyInPandasWithState`` over small per-key groups: state is kept in
-Spark's state store (checkpointed, restored after a restart or executor loss) and
-is dropped by event-time timeouts once the watermark passes its horizon.
+What dedup has to remember is what it accepted within the time-to-live. It is given with each
+micro-batch as a table, so both are compared by joins and aggregates, without a Python call
+per payment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.columns import DAY, HOUR
+from ..functions.columns import HOUR, micros
+from ..operators.ingest import PAYMENT_KEY, dedupe_payments
 
 DEDUPE_OUT = "tenant_id string, event_id string, received_at timestamp, ts timestamp, user_id string, amount double"
 
 
-def _us(s: pd.Series) -> np.ndarray:
-    return pd.to_datetime(s).astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _ts(us) -> pd.Series:
-    return pd.to_datetime(pd.Series(us, dtype="int64"), unit="us")
-
-
-def stream_dedupe(valid: DataFrame, ttl_hours: float = 24, delay: str = "10 minutes") -> DataFrame:
+def stream_dedupe(valid: DataFrame, accepted: DataFrame | None, ttl_hours: float = 24) -> DataFrame:
     """Drop retries across micro-batches: per (tenant_id, event_id) keep the first
     request, then the first at or after each accepted arrival plus the TTL.
 
-    ``valid`` is a stream of valid flat requests. State per key is the last accepted
-    arrival; it expires when the watermark on received_at passes it plus the TTL,
-    after which a new request would be accepted anyway.
+    ``valid`` has a micro-batch of valid flat requests, ``accepted`` what earlier ones accepted.
+    A request that arrived before the end of its key's last window is a retry; the others are
+    deduplicated among themselves.
     """
-    ttl = int(ttl_hours * HOUR)
-
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        rx = _us(pdf["received_at"])
-        order = np.lexsort((pdf["event_id"].astype(str).to_numpy(), rx))
-        last = state.get[0] if state.exists else None
-        keep = []
-        for i in order:
-            r = rx[i]
-            if last is None or r >= last + ttl:
-                keep.append(i)
-                last = r
-        if last is not None:
-            state.update((int(last),))
-            state.setTimeoutTimestamp(int((last + ttl) // 1000) + 1)
-        if keep:
-            yield pdf.iloc[keep][["tenant_id", "event_id", "received_at", "ts", "user_id", "amount"]]
-
-    return (
-        valid.select("tenant_id", "event_id", "received_at", "ts", "user_id", "amount")
-        .withWatermark("received_at", delay)
-        .groupBy("tenant_id", "event_id")
-        .applyInPandasWithState(fold, DEDUPE_OUT, "last_accepted_us long", "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    rows = valid.select("tenant_id", "event_id", "received_at", "ts", "user_id", "amount")
+    if accepted is not None:
+        last = accepted.groupBy(*PAYMENT_KEY).agg((F.max(micros("received_at")) + int(ttl_hours * HOUR)).alias("_until"))
+        rows = rows.join(last, PAYMENT_KEY, "left").where(F.col("_until").isNull() | (micros("received_at") >= F.col("_until"))).drop("_until")
+    return dedupe_payments(rows, ttl_hours)
 
 
 def window_metrics(dec: DataFrame, window: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
