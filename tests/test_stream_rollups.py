@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from payscreen.sources.tables import DECISION_LOG
 from payscreen.streaming import feature_store, jobs, rollups
@@ -130,3 +131,13 @@ def test_idle_entries_expire_and_start_afresh(spark, tmp_path):
         ("device", "d1"): (hours(30), last, None, "PT", None),
         ("user", "u1"): (hours(0), last, None, None, ["DE", "ES", "FR", "IT", "PT"]),
     }
+
+
+def test_payments_of_a_busy_user_become_one_run(spark):
+    # Made-up payments of one guest user, a minute apart, each with a card of its own.
+    times = spark.range(2000).select(F.lit("t").alias("tenant_id"), F.col("id").cast("string").alias("event_id"), F.timestamp_seconds(F.lit(7 * 86400 * 2900) + F.col("id") * 60).alias("received_at"))
+    rows = times.select("*", F.concat(F.lit("c"), "event_id").alias("card_id"), F.lit("").alias("device_id"), F.lit("unknown").alias("user_id"), F.lit("FR").alias("merchant_country"))
+    runs = {r.kind: r["count"] for r in feature_store.payment_runs(rows).groupBy("kind").count().collect()}
+    assert runs == {"card": 2000, "user": 1}
+    user = feature_store.entry_updates(rows, feature_store.entry_updates(rows.limit(5))).where("kind = 'user'").collect()
+    assert [(r.last - r.first, r.countries, r.recent) for r in user] == [(1999 * 60_000_000, ["FR"], [])]
