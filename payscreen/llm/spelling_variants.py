@@ -142,7 +142,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """Every pair of near words once: a, a_n, b, b_n. Takes word and n, words of at least five letters."""
     counts = gram_counts(words)
     side = lambda pivot, name: words.select("word", "n").mapInArrow(_keys(counts, pivot), f"key long, {name} string, {name}_n long")
-    met = side(True, "a").join(side(False, "b"), "key")
+    # Each word has dozens of keys. Spark judges them by the small file of words and would
+    # broadcast them all, so the join is told to shuffle.
+    met = side(True, "a").join(side(False, "b").hint("merge"), "key")
     met = met.where((F.abs(F.length("a") - F.length("b")) <= 1) & (F.col("a") != F.col("b")))
     near = met.where(F.levenshtein("a", "b", 1) == 1)
     first = F.col("a") < F.col("b")
@@ -155,7 +157,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = forms.select("word", F.col("form").alias("root")).checkpoint()
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = reached.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        reached = reached.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
         if not reached.where("moved").head(1):
             return reached.drop("moved")
 
@@ -174,7 +176,7 @@ def spelling_variants(documents: DataFrame, shortest: int = SHORTEST, seldom: in
     pairs = near_words(words).select(F.explode(both).alias("pair")).select("pair.*")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("rank"), "form")).alias("best"))
     target = new_work_dir(spark, "variants")
-    known = words.join(best, "word", "left").withColumn("form_n", -F.col("best.rank")).withColumn("has_form", F.coalesce(F.col("form_n") >= 2 * F.col("n"), F.lit(False)))
+    known = words.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.rank")).withColumn("has_form", F.coalesce(F.col("form_n") >= 2 * F.col("n"), F.lit(False)))
     known.select(
         "word",
         F.when(F.col("has_form"), F.col("best.form")).alias("form"),
@@ -184,4 +186,4 @@ def spelling_variants(documents: DataFrame, shortest: int = SHORTEST, seldom: in
     ).write.parquet(target)
     known = spark.read.parquet(target)
     ends = roots(known.where("form is not null"))
-    return known.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -70,6 +70,14 @@ def test_forms_lead_to_the_root(spark):
     assert got == dict.fromkeys(chain, chain[-1])
 
 
+def test_keys_of_words_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("stone", 9), ("stones", 3)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = spelling_variants.near_words(spark.read.parquet(str(tmp_path / "words")))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(row) for row in near.collect()] == [("stone", 9, "stones", 3)]
+
+
 def test_no_words(spark):
     assert variants(spark, []) == set()
     assert variants(spark, [None, "", "ab cd", "lonely words"]) == set()
