@@ -82,3 +82,21 @@ def test_append_decisions_rerun_adds_nothing(spark, sf01, tmp_path):
     target = str(tmp_path / "decisions")
     assert jobs.store_decisions(spark, dec, target).count() == dec.count()
     assert jobs.store_decisions(spark, dec, target).count() == 0
+
+
+def test_dedupe_shuffles_whole_rows_once_and_never_sorts_them_first(spark, sf01):
+    valid = Pipeline(spark, sf01).valid
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ingest.dedupe_payments(valid)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ShuffledHashJoin" in plan and "ReusedExchange" in plan
+
+
+def test_dedupe_treats_missing_tenants_as_one_key(spark):
+    t = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, "e", t, 1.0), (None, "e", t, 2.0), (None, "e", t + dt.timedelta(hours=25), 3.0), ("a", "e", t, 4.0)]
+    accepted = ingest.dedupe_payments(spark.createDataFrame(rows, "tenant_id string, event_id string, received_at timestamp, amount double"))
+    assert sorted(row.amount for row in accepted.collect()) == [1.0, 3.0, 4.0]
