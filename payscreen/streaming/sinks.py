@@ -33,6 +33,10 @@ def _stored(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by: str | None = None) -> None:
+    """Store a micro-batch. With ``partition_by``, rows of one folder come together first, or
+    every task would write a small file into every folder; Spark splits large folders."""
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
